@@ -1,0 +1,35 @@
+"""Joins of large row sets to small per-file or per-key side tables.
+
+Lines and records are joined to one row of metadata per file (path, times,
+parsed header). A single file may hold a third of all lines, so a shuffle join
+on ``file_id`` would put that file in one task. When the side table is small
+enough — measured, not assumed — it is broadcast and the big side is never
+shuffled. Beyond the limit the join falls back to a shuffle join, where
+adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Side tables with more rows than this are not broadcast. One row of file
+# metadata is a few hundred bytes, so the limit keeps broadcasts near 100 MB.
+BROADCAST_ROW_LIMIT = 250_000
+
+
+def is_broadcastable(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Count at most ``limit + 1`` rows of ``small`` to decide a broadcast."""
+    return small.limit(limit + 1).count() <= limit
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only if its size allows.
+
+    ``small`` is persisted first so the size check and the join read it once.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    side = F.broadcast(small) if is_broadcastable(small, limit) else small
+    return big.join(side, on, how)
