@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's UDF code to executors by value, so they need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def canonical_key(value: Column) -> Column:
     """A key compared without surrounding spaces or case (JVM-side)."""

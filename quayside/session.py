@@ -2,12 +2,13 @@
 
 Jobs that write (snapshots, exception files, ledger rows, stream checkpoints)
 put their output under the cluster's shared checkpoint folder, which the
-session names in ``spark.checkpoint.dir``. The library never invents a
-machine-local folder: if the setting is missing it refuses to run.
+session names in ``spark.checkpoint.dir``. On a cluster the library never
+invents a machine-local folder: if the setting is missing it refuses to run.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,20 @@ def build_session(master: str | None = None, app_name: str = "quayside",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session, where the local disk is the whole cluster, gets
+    a fresh temporary folder when the setting is missing; on a cluster a
+    missing setting is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for "
+                "snapshots, exception files and stream checkpoints")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for "
-            "snapshots, exception files and stream checkpoints")
     return root.rstrip("/")
 
 
