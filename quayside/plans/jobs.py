@@ -223,6 +223,7 @@ def exception_sink(spark: SparkSession, base_dir: str) -> DataFrame:
         parts.append(recs.select(F.lit(feed[3]).alias("fmt"), "file_id", "position", "path", "raw",
                                  failed_rules(cfg.rules, cols).alias("reasons"))
                      .where(F.col("reasons") != ""))
-    path = f"{new_work_dir(spark, 'exception_sink')}/exceptions"
-    write_exceptions(parts[0].unionByName(parts[1]), path, partition_by=("fmt",))
+    from quayside.sinks.snapshots import AttemptLog
+    log = AttemptLog(spark, f"{new_work_dir(spark, 'exception_sink')}/exceptions", "run")
+    path = write_exceptions(parts[0].unionByName(parts[1]), log, 1, partition_by=("fmt",))
     return spark.read.parquet(path).select("file_id", "position", "path", "raw", "reasons")

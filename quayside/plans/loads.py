@@ -25,7 +25,7 @@ from quayside.operators.merge import latest_per_key, latest_supplied_per_key, up
 from quayside.plans.feeds import (CUSTOMERS_CSV, CUSTOMERS_XLSX, CUSTOMERS_XML, KEY_REASON,
                                   ORDERS_CSV, SCHEMA_REASON, PreparedFeed, feed_config,
                                   prepare_csv, prepare_xlsx, prepare_xml, with_reasons)
-from quayside.sinks.snapshots import LedgerStore, SnapshotTable, write_exceptions
+from quayside.sinks.snapshots import AttemptLog, LedgerStore, SnapshotTable, write_exceptions
 from quayside.sources.config import TargetSchema
 from quayside.sources.listing import IDENTITY, pending_files, select_files
 from quayside.sources.tables import LandingZone
@@ -193,12 +193,10 @@ class KeyedLoad:
                         F.when(F.col("_refused") == 1, "refused").otherwise("loaded").alias("status")))
 
     # -- writes --------------------------------------------------------------
-    def exceptions_path(self) -> str:
-        return f"{self.work_dir}/exceptions/run={self.run_id}"
-
     def write_exceptions(self) -> str:
-        write_exceptions(self.exceptions(), self.exceptions_path(), self.exception_format)
-        return self.exceptions_path()
+        """Write this run's rejected rows (once per run id); returns their folder."""
+        log = AttemptLog(self.zone.spark, f"{self.work_dir}/exceptions", "run")
+        return write_exceptions(self.exceptions(), log, self.run_id, self.exception_format)
 
     def write_table(self) -> str:
         """Commit the new table as the next snapshot, with the files it applied."""

@@ -12,6 +12,7 @@ HDFS, object stores and local disks.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,20 +72,81 @@ class SnapshotTable:
         return path
 
 
+@dataclass
+class AttemptLog:
+    """An append-only log with one committed folder per key (a run or micro-batch).
+
+    Each write goes to a fresh ``<key>/attempt=<id>`` folder; readers take only
+    attempts with a ``_SUCCESS`` marker, the first per key. Writing a key that
+    already has a committed attempt does nothing, so retries are harmless.
+    """
+
+    spark: SparkSession
+    root: str
+    prefix: str = "batch"
+
+    def _key_folder(self, key) -> str:
+        return f"{self.root}/{self.prefix}={key}"
+
+    def committed_attempt(self, key) -> str | None:
+        folder = self._key_folder(key)
+        for attempt in sorted(list_children(self.spark, folder)):
+            path = f"{folder}/{attempt}"
+            if exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def committed(self) -> list[str]:
+        out = []
+        for name in sorted(list_children(self.spark, self.root)):
+            if name.startswith(self.prefix + "="):
+                path = self.committed_attempt(name.split("=", 1)[1])
+                if path:
+                    out.append(path)
+        return out
+
+    def write(self, key, df: DataFrame, fmt: str = "parquet", partition_by=(), options=None) -> str:
+        done = self.committed_attempt(key)
+        if done:
+            return done
+        path = f"{self._key_folder(key)}/attempt={uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if options:
+            writer = writer.options(**options)
+        writer.save(path)
+        return path
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        paths = self.committed()
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema else None
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(schema)
+        frames = [reader.parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+
 LEDGER_COLUMNS = ["run_id", "file_id", "path", "size_bytes", "modified_at", "loaded_at", "status"]
 
 
 @dataclass
 class LedgerStore:
-    """Ledger rows appended by this library's runs, one folder per run."""
+    """Ledger rows appended by this library's runs, one committed folder per run."""
 
     spark: SparkSession
     root: str
 
+    def _log(self) -> AttemptLog:
+        return AttemptLog(self.spark, self.root, "run")
+
     def appended(self) -> DataFrame | None:
-        if not list_children(self.spark, self.root):
-            return None
-        return self.spark.read.parquet(self.root)
+        return self._log().read()
 
     def read(self, base: DataFrame) -> DataFrame:
         """``base`` plus every row appended so far, in the ledger's columns."""
@@ -94,16 +156,15 @@ class LedgerStore:
         return base.select(*LEDGER_COLUMNS).unionByName(extra.select(*LEDGER_COLUMNS))
 
     def append(self, rows: DataFrame, run_id: int) -> None:
-        rows.write.mode("errorifexists").parquet(f"{self.root}/run={run_id}")
-
-
-def write_exceptions(rows: DataFrame, path: str, fmt: str = "parquet",
-                     partition_by: tuple[str, ...] = ("file_id",)) -> None:
-    """Write rejected rows grouped by source file, one folder per file."""
-    writer = rows.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
-                                ignoreTrailingWhiteSpace=False)
-    writer.save(path)
+        self._log().write(run_id, rows)
+
+
+EXCEPTION_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                         "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_exceptions(rows: DataFrame, log: AttemptLog, key, fmt: str = "parquet",
+                     partition_by: tuple[str, ...] = ("file_id",)) -> str:
+    """Write rejected rows once per ``key``, grouped in one folder per source file."""
+    options = EXCEPTION_CSV_OPTIONS if fmt == "csv" else None
+    return log.write(key, rows, fmt, partition_by, options)
