@@ -14,15 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: after the start of the line or a comma, any run of
-# quoted segments and unquoted characters other than commas and quotes.
-FIELD_PATTERN = r'(?:^|,)((?:"[^"]*+(?:"|$)|[^,"]++)*+)'
+# One field per match: a comma, then any run of quoted segments and unquoted
+# characters other than commas and quotes. The line is matched with a comma
+# prepended, so every match consumes its separator and no match is empty
+# (an empty match would make the matcher step over the next comma).
+FIELD_PATTERN = r',((?:"[^"]*+(?:"|$)|[^,"]++)*+)'
 QUOTED_PATTERN = r'^"((?s).*)"$'
 
 
 def raw_fields(line: Column) -> Column:
     """The fields of ``line`` as written, quotes included."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def clean_field(field: Column) -> Column:

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's UDF code to executors by value, so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +26,7 @@ def _canonical_name(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def canonical_name(values: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, then full Unicode lower-casing.
 

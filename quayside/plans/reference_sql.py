@@ -18,7 +18,7 @@ lines AS (
 ),
 parsed AS (
   SELECT *, list_transform(
-           regexp_extract_all(line, '(?:^|,)((?:"[^"]*(?:"|$)|[^,"])*)', 1),
+           regexp_extract_all(',' || line, ',((?:"[^"]*(?:"|$)|[^,"])*)', 1),
            lambda x: nullif(CASE WHEN regexp_full_match(x, '".*"')
                             THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '')
          ) AS fields
