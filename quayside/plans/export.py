@@ -40,7 +40,9 @@ def write_export(df: DataFrame, root: str, fmt: str, partition_col: str) -> str:
     table = SnapshotTable(df.sparkSession, root)
     versions = table._versions()
     path = table.path((versions[-1] + 1) if versions else 1)
-    writer = (df.withColumn(part, F.col(partition_col)).repartition(part)
+    # NULL goes to Hive's default folder; '' gets a folder of its own.
+    folder = F.when(F.col(partition_col) == "", F.lit('""')).otherwise(F.col(partition_col))
+    writer = (df.withColumn(part, folder).repartition(part)
               .write.mode("errorifexists").format(fmt).partitionBy(part))
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
