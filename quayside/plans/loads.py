@@ -174,8 +174,8 @@ class KeyedLoad:
                                      *[F.lit(True).alias(f"_has_{n}") for n in non_keys])
         merged = upsert(self.stored(), winners, self.target.keys, non_keys,
                         {n: f"_has_{n}" for n in non_keys})
-        return merged.select(*[F.col(c.name).cast(c.data_type).alias(c.name)
-                               for c in self.target.columns])
+        return merged.select(*[F.col(n).cast(self.target.type_of(n)).alias(n)
+                               for n in self.target.keys + non_keys])
 
     def history(self) -> DataFrame:
         """One ledger row per processed file, with read and rejected counts."""

@@ -88,7 +88,7 @@ FROM vals WHERE v IS NOT NULL GROUP BY 1 HAVING count(DISTINCT v) >= 2
 """
 
 # Customer records projected to the target through the customers_csv mapping.
-_CUSTOMER_PROJECTED = _CSV_RECORDS.format(files=_CUSTOMER_FILES) + """
+_CUSTOMER_PROJECTED_TEMPLATE = """
 , mapping AS (
   SELECT src, arg_max(dst, entry_no) AS dst FROM field_mappings WHERE feed = 'customers_csv' GROUP BY src
 ),
@@ -111,6 +111,7 @@ proj AS (
   FROM recs r JOIN renamed d USING (file_id)
 )
 """
+_CUSTOMER_PROJECTED = _CSV_RECORDS.format(files=_CUSTOMER_FILES) + _CUSTOMER_PROJECTED_TEMPLATE
 
 OUTPUT_PROJECTION_SQL = _CUSTOMER_PROJECTED + """
 SELECT file_id, line_no, customer_id, customer_uid, fname, lname, address, zipcode_prefix, city, country
@@ -231,3 +232,148 @@ SELECT p.path, p.old_file_id, p.new_file_id,
        CAST(coalesce(a.n_kept, 0) AS BIGINT) AS n_kept
 FROM pairs p LEFT JOIN agg a USING (old_file_id, new_file_id)
 """
+
+# Pending customer CSV files: non-empty and not recorded as loaded.
+_PENDING_CUSTOMER_FILES = _CUSTOMER_FILES + """ AND f.size_bytes > 0 AND NOT EXISTS (
+  SELECT 1 FROM load_ledger g WHERE g.status = 'loaded' AND g.path = f.path
+    AND g.size_bytes = f.size_bytes AND g.modified_at = f.modified_at)"""
+
+_CUSTOMER_VALUE = """CASE {col} WHEN 'customer_id' THEN p.customer_id WHEN 'customer_uid' THEN p.customer_uid
+  WHEN 'fname' THEN p.fname WHEN 'lname' THEN p.lname WHEN 'address' THEN p.address
+  WHEN 'zipcode_prefix' THEN p.zipcode_prefix WHEN 'city' THEN p.city WHEN 'country' THEN p.country END"""
+
+CUSTOMER_CSV_LOAD_SQL = _CSV_RECORDS.format(files=_PENDING_CUSTOMER_FILES) + _CUSTOMER_PROJECTED_TEMPLATE + """
+, tcols AS (SELECT column_name, key_pos FROM column_specs WHERE target = 'customer'),
+flags AS (
+  SELECT d.file_id,
+         (EXISTS (SELECT 1 FROM unnest(d.dst_header) AS u(name)
+                  WHERE u.name IS NULL OR u.name NOT IN (SELECT column_name FROM tcols))
+          OR EXISTS (SELECT 1 FROM tcols t
+                     WHERE t.key_pos IS NOT NULL AND NOT list_contains(d.dst_header, t.column_name))) AS refused,
+         list_contains(d.dst_header, 'customer_id') AS s_customer_id,
+         list_contains(d.dst_header, 'fname') AS s_fname, list_contains(d.dst_header, 'lname') AS s_lname,
+         list_contains(d.dst_header, 'address') AS s_address, list_contains(d.dst_header, 'city') AS s_city,
+         list_contains(d.dst_header, 'country') AS s_country
+  FROM renamed d
+),
+checks AS (
+  SELECT p.file_id, p.line_no, r.kind, r.arg, """ + _CUSTOMER_VALUE.format(col="r.column_name") + """ AS v
+  FROM proj p, check_rules r WHERE r.target = 'customer'
+),
+failing AS (
+  SELECT DISTINCT file_id, line_no FROM checks
+  WHERE CASE kind WHEN 'required' THEN v IS NULL
+                  WHEN 'pattern' THEN v IS NOT NULL AND NOT regexp_full_match(v, arg)
+                  WHEN 'max_length' THEN v IS NOT NULL AND length(v) > CAST(arg AS INTEGER)
+                  WHEN 'min' THEN v IS NOT NULL AND TRY_CAST(trim(v) AS DECIMAL(38, 10)) < CAST(arg AS DECIMAL(38, 10))
+                  WHEN 'allowed' THEN v IS NOT NULL AND NOT list_contains(string_split(arg, '|'), v) END
+),
+accepted AS (
+  SELECT p.*, g.* EXCLUDE (file_id) FROM proj p JOIN flags g USING (file_id)
+  WHERE NOT g.refused AND p.customer_uid IS NOT NULL AND p.zipcode_prefix IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM failing x WHERE x.file_id = p.file_id AND x.line_no = p.line_no)
+),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_uid, zipcode_prefix
+                                              ORDER BY modified_at DESC, file_id DESC, line_no DESC) AS rn
+                 FROM accepted) WHERE rn = 1
+)
+SELECT coalesce(w.customer_uid, s.customer_uid) AS customer_uid,
+       coalesce(w.zipcode_prefix, s.zipcode_prefix) AS zipcode_prefix,
+       CASE WHEN w.s_customer_id THEN w.customer_id ELSE s.customer_id END AS customer_id,
+       CASE WHEN w.s_fname THEN w.fname ELSE s.fname END AS fname,
+       CASE WHEN w.s_lname THEN w.lname ELSE s.lname END AS lname,
+       CASE WHEN w.s_address THEN w.address ELSE s.address END AS address,
+       CASE WHEN w.s_city THEN w.city ELSE s.city END AS city,
+       CASE WHEN w.s_country THEN w.country ELSE s.country END AS country
+FROM customer_store s FULL JOIN win w
+  ON s.customer_uid = w.customer_uid AND s.zipcode_prefix = w.zipcode_prefix
+"""
+
+_PENDING_ORDER_FILES = _ORDER_FILES + """ AND f.size_bytes > 0 AND NOT EXISTS (
+  SELECT 1 FROM load_ledger g WHERE g.status = 'loaded' AND g.path = f.path
+    AND g.size_bytes = f.size_bytes AND g.modified_at = f.modified_at)"""
+
+# Order records renamed through orders_csv, typed where the text fits, checked
+# by type and by the orders rules on the typed values, last row per order wins.
+_ORDER_LOAD = """
+, mapping AS (
+  SELECT src, arg_max(dst, entry_no) AS dst FROM field_mappings WHERE feed = 'orders_csv' GROUP BY src
+),
+renamed AS (
+  SELECT h.file_id, list(coalesce(m.dst, u.name) ORDER BY u.pos) AS dst_header
+  FROM hdr h, unnest(h.header) WITH ORDINALITY AS u(name, pos)
+  LEFT JOIN mapping m ON m.src = u.name
+  GROUP BY h.file_id
+),
+tcols AS (SELECT column_name, key_pos FROM column_specs WHERE target = 'orders'),
+flags AS (
+  SELECT d.file_id,
+         (EXISTS (SELECT 1 FROM unnest(d.dst_header) AS u(name)
+                  WHERE u.name IS NULL OR u.name NOT IN (SELECT column_name FROM tcols))
+          OR EXISTS (SELECT 1 FROM tcols t
+                     WHERE t.key_pos IS NOT NULL AND NOT list_contains(d.dst_header, t.column_name))) AS refused
+  FROM renamed d
+),
+raw AS (
+  SELECT r.file_id, r.line_no, r.modified_at,
+         r.fields[list_position(d.dst_header, 'order_id')] AS order_id,
+         r.fields[list_position(d.dst_header, 'customer_uid')] AS customer_uid,
+         r.fields[list_position(d.dst_header, 'total')] AS total,
+         r.fields[list_position(d.dst_header, 'order_date')] AS order_date,
+         r.fields[list_position(d.dst_header, 'status')] AS status
+  FROM recs r JOIN renamed d USING (file_id)
+),
+fit AS (
+  SELECT *,
+    order_id IS NULL OR (regexp_full_match(trim(order_id, ' '), '[+-]?[0-9]+')
+                         AND TRY_CAST(trim(order_id, ' ') AS BIGINT) IS NOT NULL) AS ok_id,
+    total IS NULL OR regexp_full_match(trim(total, ' '), '-?[0-9]{1,10}([.][0-9]{1,2})?') AS ok_total,
+    order_date IS NULL OR (regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND TRY_CAST(order_date AS DATE) IS NOT NULL) AS ok_date
+  FROM raw
+),
+typed AS (
+  SELECT file_id, line_no, modified_at, ok_id, ok_total, ok_date,
+         CASE WHEN ok_id THEN TRY_CAST(trim(order_id, ' ') AS BIGINT) END AS order_id,
+         customer_uid,
+         CASE WHEN ok_total THEN TRY_CAST(trim(total, ' ') AS DECIMAL(12, 2)) END AS total,
+         CASE WHEN ok_date THEN TRY_CAST(order_date AS DATE) END AS order_date,
+         status
+  FROM fit
+),
+checks AS (
+  SELECT t.file_id, t.line_no, r.kind, r.arg,
+         CASE r.column_name WHEN 'order_id' THEN CAST(t.order_id AS VARCHAR)
+           WHEN 'customer_uid' THEN t.customer_uid WHEN 'total' THEN CAST(t.total AS VARCHAR)
+           WHEN 'order_date' THEN CAST(t.order_date AS VARCHAR) WHEN 'status' THEN t.status END AS v
+  FROM typed t, check_rules r WHERE r.target = 'orders'
+),
+failing AS (
+  SELECT DISTINCT file_id, line_no FROM checks
+  WHERE CASE kind WHEN 'required' THEN v IS NULL
+                  WHEN 'pattern' THEN v IS NOT NULL AND NOT regexp_full_match(v, arg)
+                  WHEN 'max_length' THEN v IS NOT NULL AND length(v) > CAST(arg AS INTEGER)
+                  WHEN 'min' THEN v IS NOT NULL AND TRY_CAST(v AS DECIMAL(38, 10)) < CAST(arg AS DECIMAL(38, 10))
+                  WHEN 'allowed' THEN v IS NOT NULL AND NOT list_contains(string_split(arg, '|'), v) END
+),
+accepted AS (
+  SELECT t.* FROM typed t JOIN flags g USING (file_id)
+  WHERE NOT g.refused AND t.ok_id AND t.ok_total AND t.ok_date AND t.order_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM failing x WHERE x.file_id = t.file_id AND x.line_no = t.line_no)
+),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                              ORDER BY modified_at DESC, file_id DESC, line_no DESC) AS rn
+                 FROM accepted) WHERE rn = 1
+)
+SELECT coalesce(w.order_id, s.order_id) AS order_id,
+       CASE WHEN w.order_id IS NOT NULL THEN w.customer_uid ELSE s.customer_uid END AS customer_uid,
+       CASE WHEN w.order_id IS NOT NULL THEN w.total ELSE s.total END AS total,
+       CASE WHEN w.order_id IS NOT NULL THEN w.order_date ELSE s.order_date END AS order_date,
+       CASE WHEN w.order_id IS NOT NULL THEN w.status ELSE s.status END AS status
+FROM order_store s FULL JOIN win w ON s.order_id = w.order_id
+"""
+
+ORDER_CSV_LOAD_SQL = _CSV_RECORDS.format(files=_PENDING_ORDER_FILES) + _ORDER_LOAD
+ORDER_UPSERT_SQL = _CSV_RECORDS.format(files=_ORDER_FILES) + _ORDER_LOAD

@@ -34,12 +34,20 @@ def content_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_line_no``, the raw ``header_line`` and parsed ``header``."""
-    first = (content_lines(lines)
-             .groupBy("file_id")
-             .agg(F.min("line_no").alias("header_line_no"),
-                  F.min_by("line", "line_no").alias("header_line")))
-    return first.withColumn("header", parse_fields(F.col("header_line")))
+    """Per file: ``header_line_no``, the raw ``header_line`` and parsed ``header``.
+
+    The header position is a hash aggregation of fixed-width values (one row
+    per file, combined map-side); the header text is then picked by joining
+    that small table back to the lines, so no task sorts the lines.
+    """
+    content = content_lines(lines)
+    first = content.groupBy("file_id").agg(F.min("line_no").alias("header_line_no"))
+    picked = join_small(content.select("file_id", F.col("line_no").alias("header_line_no"),
+                                       F.col("line").alias("header_line")),
+                        first, ["file_id", "header_line_no"])
+    # Rows equal in (file_id, line_no) are copies; keep one.
+    picked = picked.dropDuplicates(["file_id"])
+    return picked.withColumn("header", parse_fields(F.col("header_line")))
 
 
 def file_info(files: DataFrame, lines: DataFrame) -> DataFrame:

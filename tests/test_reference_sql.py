@@ -24,6 +24,9 @@ CASES = [
     ("redelivery_diff", reports.redelivery_diff, reference_sql.REDELIVERY_DIFF_SQL),
     ("output_projection", scans.output_projection, reference_sql.OUTPUT_PROJECTION_SQL),
     ("validate_keys", scans.validate_keys, reference_sql.VALIDATE_KEYS_SQL),
+    ("customer_csv_load", jobs.customer_csv_load, reference_sql.CUSTOMER_CSV_LOAD_SQL),
+    ("order_csv_load", jobs.order_csv_load, reference_sql.ORDER_CSV_LOAD_SQL),
+    ("order_upsert", jobs.order_upsert, reference_sql.ORDER_UPSERT_SQL),
 ]
 
 
