@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     lists = (lists.withColumn("filter", bloom_filter(shared, "key", blocks).scalar())
              .where(may_contain("filter", "key", blocks)).drop("filter").join(shared, "key"))
     lists = stored(lists.distinct(), "lists")
-    central = lists.groupBy("node").agg(F.sum("size").alias("rank"))
+    # A document that shares much with many others makes a good hub.
+    central = stored(lists.groupBy("node").agg(F.sum("size").alias("rank")), "central")
 
     members = central.select(F.col("node").alias("id"))
     blocks = blocks_for(members.count())
@@ -165,28 +166,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     full = stored(_sets(wanted, width, keys=False).dropDuplicates(["id", "same"]).select("id", "data"), "full")
 
     links = stored(copies.distinct(), "copies")
+    lists = lists.join(central, "node").select("node", "n", "rank", "key", F.col("node").alias("group"))
     tested, number = None, 0
     while True:
-        groups = components_of_links(links, "id", "node")
-        placed = (lists.join(central, "node").join(groups, "node", "left")
-                  .withColumn("group", F.coalesce("component", "node")))
         rank = "rank" if number == 0 else f"xxhash64(node, key, {number})"
-        hubs = (placed.groupBy("key")
+        hubs = (lists.groupBy("key")
                 .agg(F.expr(f"max_by(struct(node, n, group), struct({rank}, node))").alias("hub"),
-                     F.expr("min(group) != max(group)").alias("open")).where("open"))
-        pairs = (placed.join(hubs, "key").where("group != hub.group")
-                 .where(f"100 * least(n, hub.n) >= {PERCENT} * greatest(n, hub.n)")
+                     F.expr("min(group) != max(group)").alias("open")).where("open").drop("open"))
+        # Lists whose members are all connected are done.
+        lists = stored(lists.join(hubs, "key"), f"lists-{number}")
+        pairs = (lists.where(f"group != hub.group and 100 * least(n, hub.n) >= {PERCENT} * greatest(n, hub.n)")
                  .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{number}")
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = stored(_confirm(pairs.join(full.select(F.col("id").alias("a"), F.col("data").alias("x")), "a")
                                 .join(full.select(F.col("id").alias("b"), F.col("data").alias("y")), "b"))
                        .select(F.col("b").alias("id"), F.col("a").alias("node")), f"links-{number}")
-        new = found.limit(1).count()
-        links = links.unionByName(found)
-        number += 1
-        if not new:
+        if found.isEmpty():
             break
+        links, number = links.unionByName(found), number + 1
+        group_of = lists.select("node", "group").distinct()
+        joined = components_of_links(
+            found.join(group_of.toDF("id", "x"), "id").join(group_of.toDF("node", "y"), "node"), "x", "y")
+        lists = (lists.drop("hub").join(joined.withColumnRenamed("node", "group"), "group", "left")
+                 .select("node", "n", "rank", "key", F.coalesce("component", "group").alias("group")))
+    groups = components_of_links(links, "id", "node")
     return (sets.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id"))
