@@ -29,11 +29,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def arrival_time(arrived_at: Column, modified_at: Column) -> Column:
-    """When the listing first saw a file, falling back to its modification time."""
-    return F.coalesce(arrived_at, modified_at)
-
-
 def normalize_format(name: str) -> str:
     """A format name trimmed and matched without case; unknown names raise."""
     fmt = (name or "").strip().lower()

@@ -41,10 +41,12 @@ def rule_fails(rule: Rule, value: Column) -> Column:
 def failed_rules(rules, columns: Mapping[str, Column]) -> Column:
     """Comma-joined ids of the rules each row fails, in rule order.
 
-    ``columns`` maps a rule's column name to the value it checks.
+    ``columns`` maps a rule's column name to the value it checks; a rule on any
+    other column is an error.
     """
-    parts = [F.when(rule_fails(r, columns[r.column]), F.lit(r.rule_id))
-             for r in rules if r.column in columns]
+    if unknown := {r.column for r in rules}.difference(columns):
+        raise ValueError(f"rules check unknown columns: {sorted(unknown)}")
+    parts = [F.when(rule_fails(r, columns[r.column]), F.lit(r.rule_id)) for r in rules]
     if not parts:
         return F.lit("")
     return F.concat_ws(",", *parts)

@@ -42,7 +42,7 @@ def write_export(df: DataFrame, root: str, fmt: str, partition_col: str) -> str:
     path = table.path((versions[-1] + 1) if versions else 1)
     # NULL goes to Hive's default folder; '' gets a folder of its own.
     folder = F.when(F.col(partition_col) == "", F.lit('""')).otherwise(F.col(partition_col))
-    writer = (df.withColumn(part, folder).repartition(part)
+    writer = (df.withColumn(part, folder).hint("rebalance", part)
               .write.mode("errorifexists").format(fmt).partitionBy(part))
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.csv import field_at
 from quayside.functions.types import cast_fitting
-from quayside.operators.rename import has_duplicate_names, rename_header, rename_name
+from quayside.operators.rename import has_duplicate_names, rename_header
 from quayside.operators.validate import failed_rules, join_reasons, type_reasons
 from quayside.sources.config import FeedConfig, load_feed_config
 from quayside.sources.csv_feed import file_info, scan_records
@@ -157,10 +157,5 @@ def with_reasons(feed: PreparedFeed, typed: bool = False) -> DataFrame:
     df = feed.records.withColumn("reasons", reasons)
     if typed:
         df = df.select(*[c for c in df.columns if c not in raw],
-                       *[cast[n].alias(n) for n in target.names],
-                       *[F.col(n).alias(f"_raw_{n}") for n in target.names])
+                       *[cast[n].alias(n) for n in target.names])
     return df
-
-
-def renamed(name: Column, cfg: FeedConfig) -> Column:
-    return rename_name(name, cfg.mapping)

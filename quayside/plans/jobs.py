@@ -7,8 +7,6 @@ read back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +80,10 @@ def _csv_jobs(spark: SparkSession, base_dir: str, name: str):
 def exception_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected rows of one run of both CSV jobs, written as files per source file."""
     cust, orders = _csv_jobs(spark, base_dir, "exception_files")
-    paths = [cust.write_exceptions(), orders.write_exceptions()]
-    cust.release()
-    orders.release()
-    back = spark.read.parquet(paths[0]).unionByName(spark.read.parquet(paths[1]))
+    # Without rejected rows there are no files to infer a schema from.
+    schema = "feed string, fmt string, position int, path string, raw string, reasons string, file_id bigint"
+    rows = [spark.read.schema(schema).parquet(job.write_exceptions()) for job in (cust, orders)]
+    back = rows[0].unionByName(rows[1])
     return back.select("file_id", F.col("position").alias("line_no"), "path",
                        F.col("raw").alias("line"), "reasons")
 
@@ -103,10 +101,7 @@ def ingest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger rows one run of both CSV jobs appends, after its table writes."""
     cust, orders = _csv_jobs(spark, base_dir, "ingest_history")
     for job in (cust, orders):
-        job.write_exceptions()
-        job.write_table()
-        job.record_ledger()
-        job.release()
+        job.run()
     back = cust.ledger_store.appended().unionByName(orders.ledger_store.appended())
     return back.select(*loads.LEDGER_HISTORY_COLUMNS)
 
@@ -168,7 +163,9 @@ def keyed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     order = F.struct("modified_at", "file_id", "position")
     winners = latest_per_key(keyed.withColumn("_full", full), t.keys, t.non_keys + ["_full"], order)
     batch = winners.where(F.col("_full"))
-    return upsert(z.customer_store, batch, t.keys, t.non_keys).select(*t.keys, *t.non_keys)
+    table = SnapshotTable(spark, new_work_dir(spark, "keyed_upsert"))
+    table.commit(upsert(z.customer_store, batch, t.keys, t.non_keys).select(*t.keys, *t.non_keys))
+    return table.read()
 
 
 def partial_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,15 +197,6 @@ def layout_aware_merge(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*t.keys, *t.non_keys))
 
 
-def latest_snapshot(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """The newest committed snapshot of a job's table, if any."""
-    return SnapshotTable(spark, f"{work_dir}/table").read()
-
-
-def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
 def exception_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected XML and workbook customer records, written one folder per format."""
     from quayside.operators.validate import failed_rules
@@ -226,4 +214,5 @@ def exception_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     from quayside.sinks.snapshots import AttemptLog
     log = AttemptLog(spark, f"{new_work_dir(spark, 'exception_sink')}/exceptions", "run")
     path = write_exceptions(parts[0].unionByName(parts[1]), log, 1, partition_by=("fmt",))
-    return spark.read.parquet(path).select("file_id", "position", "path", "raw", "reasons")
+    schema = "file_id bigint, position int, path string, raw string, reasons string, fmt string"
+    return spark.read.schema(schema).parquet(path).select("file_id", "position", "path", "raw", "reasons")

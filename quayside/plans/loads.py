@@ -37,10 +37,14 @@ LEDGER_HISTORY_COLUMNS = ["run_id", "loaded_at", "file_id", "path", "size_bytes"
                           "rows_read", "rows_rejected", "status"]
 
 
-def next_run_id(ledger: DataFrame) -> int:
-    """One more than the greatest run id the ledger knows."""
+def next_run_id(ledger: DataFrame, *logs: AttemptLog) -> int:
+    """One more than the greatest run id in the ledger or among the logs' folders.
+
+    A run that crashed, or had nothing to load, left no ledger row but may have
+    written a log, which must not be taken for the next run's.
+    """
     top = ledger.agg(F.max("run_id")).first()[0]
-    return int(top or 0) + 1
+    return max([int(top or 0), *(int(key) for log in logs for key in log.keys())]) + 1
 
 
 @dataclass
@@ -81,10 +85,11 @@ class KeyedLoad:
         self.table_store = SnapshotTable(spark, f"{self.work_dir}/table")
         self.applied_store = SnapshotTable(spark, f"{self.work_dir}/applied")
         self.ledger_store = LedgerStore(spark, f"{self.work_dir}/ledger")
+        self.exception_log = AttemptLog(spark, f"{self.work_dir}/exceptions", "run")
         if self.loaded_at is None:
             self.loaded_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         if self.run_id is None:
-            self.run_id = next_run_id(self.ledger())
+            self.run_id = next_run_id(self.ledger(), self.exception_log, self.ledger_store.log)
 
     # -- state ---------------------------------------------------------------
     def ledger(self) -> DataFrame:
@@ -118,10 +123,12 @@ class KeyedLoad:
         They were written to the table by a run that stopped before recording
         them; this run reapplies them (harmlessly) and records them.
         """
-        applied = self.applied_store.read()
         files = self.files()
-        if applied is None:
+        # A list without a table of the same number belongs to a run that stopped before its table.
+        done = set(self.table_store.committed_versions()) & set(self.applied_store.committed_versions())
+        if not done:
             return files.limit(0)
+        applied = self.zone.spark.read.parquet(self.applied_store.path(max(done)))
         return files.join(applied.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
 
     # -- the batch -----------------------------------------------------------
@@ -146,7 +153,7 @@ class KeyedLoad:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        self._batch = out.persist(StorageLevel.MEMORY_AND_DISK)
+        self._batch = out
         return self._batch
 
     def exceptions(self) -> DataFrame:
@@ -195,28 +202,31 @@ class KeyedLoad:
     # -- writes --------------------------------------------------------------
     def write_exceptions(self) -> str:
         """Write this run's rejected rows (once per run id); returns their folder."""
-        log = AttemptLog(self.zone.spark, f"{self.work_dir}/exceptions", "run")
-        return write_exceptions(self.exceptions(), log, self.run_id, self.exception_format)
+        return write_exceptions(self.exceptions(), self.exception_log, self.run_id, self.exception_format)
 
     def write_table(self) -> str:
-        """Commit the new table as the next snapshot, with the files it applied."""
+        """Commit the new table as the next snapshot. The list of files it applied has the
+        same number and counts only once the table is there."""
         table = self.new_table()
-        applied = self.files().select(*IDENTITY, "file_id")
-        self.applied_store.commit(applied)
-        return self.table_store.commit(table)
+        version = max(self.table_store.next_version(), self.applied_store.next_version())
+        self.applied_store.commit(self.files().select(*IDENTITY, "file_id"), version)
+        return self.table_store.commit(table, version)
 
     def record_ledger(self) -> None:
         self.ledger_store.append(self.history(), self.run_id)
 
     def run(self, preview: bool = False) -> DataFrame:
         """The whole job; returns the new table as read back from its snapshot."""
-        if preview:
-            self.batch().select(*self.target.names).show(10, truncate=False)
-            self.stored().show(10, truncate=False)
-        self.write_exceptions()
-        path = self.write_table()
-        self.record_ledger()
-        self.release()
+        self.batch().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if preview:
+                self.batch().select(*self.target.names).show(10, truncate=False)
+                self.stored().show(10, truncate=False)
+            self.write_exceptions()
+            path = self.write_table()
+            self.record_ledger()
+        finally:
+            self.release()
         return self.zone.spark.read.parquet(path)
 
     def release(self) -> None:

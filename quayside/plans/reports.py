@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quayside.functions.paths import extension_of, feed_of, utc_day
 from quayside.functions.text import canonical_key, canonical_name
 from quayside.functions.types import fits
-from quayside.operators.joins import join_small
 from quayside.plans.feeds import (CUSTOMERS_CSV, ORDERS_CSV, feed_config, feed_files,
                                   prepare_csv, zone)
 from quayside.sources.csv_feed import (CUSTOMER_FEED_FIELDS, ORDER_FEED_FIELDS, content_lines,
@@ -164,7 +163,7 @@ def redelivery_diff(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("path", "old_file_id", F.col("file_id").alias("new_file_id")))
     involved = versions.select("file_id")
     info = file_info(involved, z.feed_lines).select("file_id", "header_line_no")
-    data = (join_small(content_lines(z.feed_lines), info, "file_id")
+    data = (content_lines(z.feed_lines).join(info, "file_id")
             .where(F.col("line_no") > F.col("header_line_no"))
             .groupBy("file_id", "line").agg(F.count("*").alias("c")))
     old = pairs.join(data.withColumnRenamed("file_id", "old_file_id"), "old_file_id") \

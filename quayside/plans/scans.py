@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import normalize_format
-from quayside.operators.joins import join_small
 from quayside.operators.validate import failed_rules, null_keys, unfit_columns
 from quayside.plans.feeds import (CUSTOMERS_CSV, CUSTOMERS_XLSX, CUSTOMERS_XML, ORDERS_CSV,
                                   csv_file_table, feed_config, feed_files, prepare_csv, zone)
@@ -73,12 +72,11 @@ def format_scan_one(spark: SparkSession, base_dir: str, fmt_name: str) -> DataFr
     if fmt == "csv":
         counts = record_counts(file_info(files, z.feed_lines), z.feed_lines)
     elif fmt == "xml":
-        counts = (join_small(z.xml_records.select("file_id"), files.select("file_id"),
+        counts = (z.xml_records.select("file_id").join(files.select("file_id"),
                              "file_id", "left_semi")
                   .groupBy("file_id").agg(F.count("*").alias("n_records")))
     else:
-        cells = join_small(cell_positions(z.sheet_cells).select("file_id", "row_no"),
-                           files.select("file_id"), "file_id", "left_semi")
+        cells = cell_positions(z.sheet_cells).select("file_id", "row_no").join(files.select("file_id"), "file_id", "left_semi")
         counts = (cells.where(F.col("row_no") > 1)
                   .groupBy("file_id").agg(F.count_distinct("row_no").alias("n_records")))
     return (files.join(counts, "file_id", "left")
@@ -181,13 +179,12 @@ def unmapped_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     csv_info = file_info(feed_files(z, CUSTOMERS_CSV), z.feed_lines)
     names["csv"] = (csv_info.select("file_id", F.explode("header").alias("src_name")), csv_cfg)
     xml_cfg = feed_config(z, CUSTOMERS_XML)
-    xml_recs = join_small(z.xml_records.select("file_id", "xml"),
-                          feed_files(z, CUSTOMERS_XML).select("file_id"), "file_id", "left_semi")
+    xml_recs = z.xml_records.select("file_id", "xml").join(feed_files(z, CUSTOMERS_XML).select("file_id"), "file_id", "left_semi")
     names["xml"] = (xml_recs.select("file_id", F.explode(child_names(F.col("xml"))).alias("src_name")),
                     xml_cfg)
     xlsx_cfg = feed_config(z, CUSTOMERS_XLSX)
     cells = cell_positions(z.sheet_cells).where(F.col("row_no") == 1)
-    cells = join_small(cells, feed_files(z, CUSTOMERS_XLSX).select("file_id"), "file_id", "left_semi")
+    cells = cells.join(feed_files(z, CUSTOMERS_XLSX).select("file_id"), "file_id", "left_semi")
     names["xlsx"] = (cells.select("file_id", F.col("value").alias("src_name")), xlsx_cfg)
     out = None
     for part, cfg in names.values():

@@ -64,10 +64,12 @@ class SnapshotTable:
         latest = self.latest_path()
         return self.spark.read.parquet(latest) if latest else initial
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot and return its path."""
-        versions = self._versions()
-        path = self.path((versions[-1] + 1) if versions else 1)
+    def next_version(self) -> int:
+        return max(self._versions(), default=0) + 1
+
+    def commit(self, df: DataFrame, version: int | None = None) -> str:
+        """Write ``df`` as the next snapshot, or as ``version``, and return its path."""
+        path = self.path(version or self.next_version())
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -96,14 +98,13 @@ class AttemptLog:
                 return path
         return None
 
+    def keys(self) -> list[str]:
+        """Every key with a folder, committed or not."""
+        return [name.split("=", 1)[1] for name in sorted(list_children(self.spark, self.root))
+                if name.startswith(self.prefix + "=")]
+
     def committed(self) -> list[str]:
-        out = []
-        for name in sorted(list_children(self.spark, self.root)):
-            if name.startswith(self.prefix + "="):
-                path = self.committed_attempt(name.split("=", 1)[1])
-                if path:
-                    out.append(path)
-        return out
+        return [path for key in self.keys() if (path := self.committed_attempt(key))]
 
     def write(self, key, df: DataFrame, fmt: str = "parquet", partition_by=(), options=None) -> str:
         done = self.committed_attempt(key)
@@ -125,11 +126,7 @@ class AttemptLog:
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
-        frames = [reader.parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return reader.parquet(*paths)
 
 
 LEDGER_COLUMNS = ["run_id", "file_id", "path", "size_bytes", "modified_at", "loaded_at", "status"]
@@ -142,11 +139,12 @@ class LedgerStore:
     spark: SparkSession
     root: str
 
-    def _log(self) -> AttemptLog:
+    @property
+    def log(self) -> AttemptLog:
         return AttemptLog(self.spark, self.root, "run")
 
     def appended(self) -> DataFrame | None:
-        return self._log().read()
+        return self.log.read()
 
     def read(self, base: DataFrame) -> DataFrame:
         """``base`` plus every row appended so far, in the ledger's columns."""
@@ -156,7 +154,7 @@ class LedgerStore:
         return base.select(*LEDGER_COLUMNS).unionByName(extra.select(*LEDGER_COLUMNS))
 
     def append(self, rows: DataFrame, run_id: int) -> None:
-        self._log().write(run_id, rows)
+        self.log.write(run_id, rows)
 
 
 EXCEPTION_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -165,6 +163,9 @@ EXCEPTION_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpa
 
 def write_exceptions(rows: DataFrame, log: AttemptLog, key, fmt: str = "parquet",
                      partition_by: tuple[str, ...] = ("file_id",)) -> str:
-    """Write rejected rows once per ``key``, grouped in one folder per source file."""
+    """Write rejected rows once per ``key``, grouped in one folder per source file.
+
+    Rows of a file are brought together first, and a file with very many is split again.
+    """
     options = EXCEPTION_CSV_OPTIONS if fmt == "csv" else None
-    return log.write(key, rows, fmt, partition_by, options)
+    return log.write(key, rows.hint("rebalance", *partition_by), fmt, partition_by, options)

@@ -2,8 +2,7 @@
 
 Configuration decides the *shape* of a plan (which columns a target has, which
 expressions check a row), so it is read once on the driver, like a job's
-properties file. The configuration tables are small and fixed; a size guard
-refuses anything that looks like data rather than configuration.
+properties file. Only the rows of the feed or target at hand are read.
 """
 
 from __future__ import annotations
@@ -13,22 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Configuration tables larger than this are refused: they would no longer be
-# configuration, and must not be pulled through the driver.
-MAX_CONFIG_ROWS = 100_000
-
-
-def _collect_config(df: DataFrame) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration table exceeds {MAX_CONFIG_ROWS} rows")
-    return rows
-
-
 def load_mapping(field_mappings: DataFrame, feed: str) -> dict[str, str]:
     """Source-to-target names of one feed; a repeated source takes its highest entry."""
-    rows = _collect_config(
-        field_mappings.where(F.col("feed") == feed).select("entry_no", "src", "dst"))
+    rows = field_mappings.where(F.col("feed") == feed).select("entry_no", "src", "dst").collect()
     mapping: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: r["entry_no"]):
         mapping[row["src"]] = row["dst"]
@@ -72,7 +58,7 @@ class TargetSchema:
 
 
 def load_target(column_specs: DataFrame, target: str) -> TargetSchema:
-    rows = _collect_config(column_specs.where(F.col("target") == target))
+    rows = column_specs.where(F.col("target") == target).collect()
     if not rows:
         raise ValueError(f"no column specs for target {target!r}")
     by_pos: dict[int, TargetColumn] = {}
@@ -101,7 +87,7 @@ RULE_KINDS = ("required", "pattern", "max_length", "min", "allowed")
 
 
 def load_rules(check_rules: DataFrame, target: str) -> list[Rule]:
-    rows = _collect_config(check_rules.where(F.col("target") == target))
+    rows = check_rules.where(F.col("target") == target).collect()
     rules = [Rule(r["rule_id"], r["rule_no"], r["column_name"], r["kind"], r["arg"])
              for r in rows]
     for rule in rules:

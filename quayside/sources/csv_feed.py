@@ -7,7 +7,7 @@ line up by name, never by position.
 
 The scan is two passes over the lines: a partial aggregation that finds each
 file's header (one row per file), then a join of the records to that small
-per-file table, broadcast when its measured size allows.
+per-file table. Only lines of the selected files are looked at.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.csv import field_at, is_content_line, parse_fields
-from quayside.operators.joins import join_small
 
 # Header names known per feed, in the order a union of layouts presents them.
 # Customer files come in an 8-column layout (also reordered) and a 5-column one.
@@ -42,9 +41,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     content = content_lines(lines)
     first = content.groupBy("file_id").agg(F.min("line_no").alias("header_line_no"))
-    picked = join_small(content.select("file_id", F.col("line_no").alias("header_line_no"),
-                                       F.col("line").alias("header_line")),
-                        first, ["file_id", "header_line_no"])
+    picked = content.select("file_id", F.col("line_no").alias("header_line_no"),
+                                       F.col("line").alias("header_line")).join(first, ["file_id", "header_line_no"])
     # Rows equal in (file_id, line_no) are copies; keep one.
     picked = picked.dropDuplicates(["file_id"])
     return picked.withColumn("header", parse_fields(F.col("header_line")))
@@ -52,7 +50,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def file_info(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Selected files with their headers; files without any content line are dropped."""
-    return files.join(file_headers(lines), "file_id", "inner")
+    own = lines.join(files.select("file_id"), "file_id", "left_semi")
+    return files.join(file_headers(own), "file_id", "inner")
 
 
 def scan_records(info: DataFrame, lines: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def scan_records(info: DataFrame, lines: DataFrame) -> DataFrame:
     ``info`` is the per-file table (one row per file, with ``header_line_no``);
     all its columns are carried onto every record.
     """
-    recs = join_small(content_lines(lines), info, "file_id")
+    recs = content_lines(lines).join(info, "file_id")
     return (recs.where(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", parse_fields(F.col("line"))))
 
@@ -73,8 +72,7 @@ def named_fields(records: DataFrame, names: Iterable[str], header_col: str = "he
 
 def record_counts(info: DataFrame, lines: DataFrame) -> DataFrame:
     """Data records per file: content lines after the header (header-less files have none)."""
-    counted = (join_small(content_lines(lines).select("file_id", "line_no"),
-                          info.select("file_id", "header_line_no"), "file_id")
+    counted = (content_lines(lines).select("file_id", "line_no").join(info.select("file_id", "header_line_no"), "file_id")
                .where(F.col("line_no") > F.col("header_line_no"))
                .groupBy("file_id").agg(F.count("*").alias("n_records")))
     return counted

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_small
 
 CUSTOMER_SHEET_FIELDS = [
     "customer_unique_id", "customer_zip_code_prefix", "address", "customer_city",
@@ -41,10 +40,9 @@ def scan_sheets(files: DataFrame, cells: DataFrame, fields=CUSTOMER_SHEET_FIELDS
     in that row is NULL.
     """
     header = sheet_headers(files, cells)
-    data = join_small(cell_positions(cells).where(F.col("row_no") > 1),
-                      files.select("file_id"), "file_id", "left_semi")
+    data = cell_positions(cells).where(F.col("row_no") > 1).join(files.select("file_id"), "file_id", "left_semi")
     # A left join keeps rows whose cells all sit under unnamed columns.
-    named = join_small(data, header, ["file_id", "col_letters"], "left")
+    named = data.join(header, ["file_id", "col_letters"], "left")
     pivoted = (named.groupBy("file_id", "row_no")
                .agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in fields]))
-    return join_small(pivoted, files, "file_id")
+    return pivoted.join(files, "file_id")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.xml import parse_record, xml_text
-from quayside.operators.joins import join_small
 
 # Child elements of a customer record.
 CUSTOMER_XML_FIELDS = ["unique_id", "zip", "address", "city", "country",
@@ -18,7 +17,7 @@ def scan_xml(files: DataFrame, records: DataFrame, fields=CUSTOMER_XML_FIELDS) -
 
     Carries every column of ``files`` (path, modified_at, ...) plus ``xml``.
     """
-    joined = join_small(records, files, "file_id")
+    joined = records.join(files, "file_id")
     parsed = joined.withColumn("_rec", parse_record(F.col("xml"), list(fields)))
     cols = [xml_text(F.col("_rec").getField(n)).alias(n) for n in fields]
     return parsed.select(*[c for c in joined.columns], *cols)

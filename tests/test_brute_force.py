@@ -98,3 +98,12 @@ def test_city_variants_against_python(spark, sf001):
     got = {r.canonical_city: (r.n_spellings, r.n_rows)
            for r in reports.city_spelling_variants(spark, sf001).collect()}
     assert got == expected
+
+
+def test_components_of_a_long_chain(spark):
+    # The smallest id is at one end and the others fall towards the far end.
+    chain = [0, *range(1000, 0, -1)]
+    df = spark.createDataFrame([(n, link) for i, pair in enumerate(zip(chain, chain[1:])) for n in pair for link in [i]],
+                               "node long, group long")
+    assert connected_components(df).where("component != 0").count() == 0
+    assert connected_components(df).count() == 1001

@@ -13,7 +13,9 @@ def test_customer_load_rerun_is_a_no_op(spark, sf001):
     work = new_work_dir(spark, "test_rerun")
     first = spark_rows(loads.customer_csv_load(zone, work).run())
     second_job = loads.customer_csv_load(zone, work)
-    assert second_job.files().count() == 0 or True
+    # Only refused files are tried again.
+    refused = second_job.ledger_store.appended().where("status = 'refused'")
+    assert spark_rows(second_job.files().select("file_id")) == spark_rows(refused.select("file_id"))
     second = spark_rows(second_job.run())
     assert first == second
 
