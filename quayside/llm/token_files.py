@@ -2,7 +2,7 @@
 
 A segment holds the ids of a bounded run of documents. Its payload is a series of
 blocks of 128 ids. A block stores its smallest id and the differences to it, packed at
-the width that fits 90 % of them; the rest are listed as exceptions. The payload begins
+the width, in whole bytes, that fits 90 % of them; the rest are listed as exceptions. The payload begins
 with the number of ids and the start of each block, so a reader can decode from any id on.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,9 @@ from quayside.session import new_work_dir
 BLOCK = 128
 FITTING = 0.9              # share of a block's ids that the packed width must hold
 SEGMENT_IDS = 1_000_000    # a segment is closed once it holds so many ids
-CACHED_WORDS = 300_000     # per Python worker; longer words are not kept
+CACHED_WORDS = 1_000_000   # words that a Python worker keeps, the first it meets
+TEXTS_AT_ONCE = 1024
+MARK = "\x01"              # between words that are encoded together
 SEGMENT_SCHEMA = "part int, segment int, doc_ids array<bigint>, lengths array<int>, payload binary"
 
 
@@ -31,95 +35,126 @@ def encode_ids(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ids; see the module's description."""
     count = len(ids)
     blocks = -(-count // BLOCK)
-    table = np.pad(ids.astype(np.uint32), (0, blocks * BLOCK - count), "edge").reshape(blocks, BLOCK) if count else \
-        np.empty((0, BLOCK), np.uint32)
-    base = table.min(axis=1) if count else np.empty(0, np.uint32)
+    table = np.resize(ids[-1:].astype("<u4"), blocks * BLOCK)  # the last block is filled up with the last id
+    table[:count] = ids
+    table = table.reshape(blocks, BLOCK)
+    base = table.min(axis=1, initial=2 ** 32 - 1)
     rest = table - base[:, None]
-    bits = np.frexp(rest.astype(np.float64))[1].astype(np.uint8)  # bit length, 0 for 0
-    width = np.sort(bits, axis=1)[:, int(np.ceil(FITTING * BLOCK)) - 1] if count else np.empty(0, np.uint8)
-    outlier = bits > width[:, None]
+    fits = [(rest < 256 ** w).sum(axis=1) >= FITTING * BLOCK for w in range(4)]
+    width = np.select(fits, range(4), 4)
     body: list[bytes] = [b""] * blocks
-    for w in np.unique(width):
+    for w in np.unique(width).tolist():
         rows = np.flatnonzero(width == w)
-        low = np.where(outlier[rows], 0, rest[rows])
-        if w:
-            spread = (low[:, :, None] >> np.arange(w, dtype=np.uint32)) & 1
-            packed = np.packbits(spread.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
-        else:
-            packed = np.empty((len(rows), 0), np.uint8)
+        packed = rest[rows].view(np.uint8).reshape(len(rows), BLOCK, 4)[:, :, :w].reshape(len(rows), -1)
         for row, data in zip(rows.tolist(), packed):
-            at = np.flatnonzero(outlier[row])
-            body[row] = b"".join((base[row].tobytes(), bytes([w, len(at)]), data.tobytes(),
-                                  at.astype(np.uint8).tobytes(), rest[row][at].tobytes()))
-    starts = np.cumsum([0, *map(len, body)]).astype(np.uint32)
+            body[row] = data.tobytes()
+    heads = np.zeros((blocks, 6), np.uint8)
+    heads[:, :4], heads[:, 4] = base[:, None].view(np.uint8), width
+    outlier = rest >= np.power(256, width, dtype=np.int64)[:, None]
+    heads[:, 5] = outlier.sum(axis=1)
+    for row in np.flatnonzero(heads[:, 5]).tolist():
+        at = np.flatnonzero(outlier[row])
+        body[row] += at.astype(np.uint8).tobytes() + rest[row, at].tobytes()
+    body = [head.tobytes() + data for head, data in zip(heads, body)]
+    starts = np.cumsum([0, *map(len, body)]).astype("<u4")
     return np.uint32(count).tobytes() + starts.tobytes() + b"".join(body)
 
 
 def decode_ids(payload: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     """Ids ``first`` to ``last`` (not included) of a payload; only their blocks are read."""
-    count = int(np.frombuffer(payload, np.uint32, 1)[0])
+    count = int(np.frombuffer(payload, "<u4", 1)[0])
     last = count if last is None else min(last, count)
-    blocks = -(-count // BLOCK)
-    starts = np.frombuffer(payload, np.uint32, blocks + 1, 4).astype(np.int64) + 4 * (blocks + 2)
-    lo, hi = first // BLOCK, -(-last // BLOCK)
     if last <= first:
         return np.empty(0, np.uint32)
+    blocks = -(-count // BLOCK)
+    starts = np.frombuffer(payload, "<u4", blocks + 1, 4).astype(np.int64) + 4 * (blocks + 2)
+    lo, hi = first // BLOCK, -(-last // BLOCK)
     data = np.frombuffer(payload, np.uint8)
-    head = data[starts[lo:hi, None] + np.arange(6)]
-    base, width, extra = np.ascontiguousarray(head[:, :4]).view(np.uint32), head[:, 4], head[:, 5]
-    out = np.empty((hi - lo, BLOCK), np.uint32)
+    heads = data[starts[lo:hi, None] + np.arange(6)]
+    width = heads[:, 4].astype(int)
+    out = np.zeros((hi - lo, BLOCK, 4), np.uint8)
     for w in np.unique(width).tolist():
         rows = np.flatnonzero(width == w)
-        packed = data[starts[lo + rows, None] + 6 + np.arange(BLOCK * w // 8)]
-        bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, w)
-        out[rows] = (bits.astype(np.uint32) << np.arange(w, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
-    for row in np.flatnonzero(extra).tolist():
-        n, at = int(extra[row]), int(starts[lo + row]) + 6 + BLOCK * int(width[row]) // 8
-        out[row, data[at:at + n]] = np.frombuffer(payload, np.uint8, 4 * n, at + n).view(np.uint32)
-    return (out + base).reshape(-1)[first - lo * BLOCK:last - lo * BLOCK]
+        out[rows, :, :w] = data[starts[lo + rows, None] + 6 + np.arange(BLOCK * w)].reshape(len(rows), BLOCK, w)
+    out = out.view("<u4").reshape(hi - lo, BLOCK)
+    for row in np.flatnonzero(heads[:, 5]).tolist():
+        n, at = int(heads[row, 5]), int(starts[lo + row]) + 6 + BLOCK * int(width[row])
+        out[row, data[at:at + n]] = np.frombuffer(payload, "<u4", n, at + n)
+    out += np.ascontiguousarray(heads[:, :4]).view("<u4")
+    return out.reshape(-1)[first - lo * BLOCK:last - lo * BLOCK]
+
+
+class Codes(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = len(self)
+        return code
 
 
 class CachedEncoder:
     """The tokenizer's ids of a text, looked up word by word.
 
     Right for tokenizers that never join characters across white space. Words met for
-    the first time are encoded together, in one call.
+    the first time are encoded together, in one call, and kept while there is room.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.clear()
-
-    def clear(self) -> None:
-        self.code: dict[bytes, int] = {}
+        self.code = Codes()
         self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and the number per word.
+
+        Words are encoded as one text with a mark between them, which is much faster than
+        one by one. The mark is a control character with an id of its own.
+        """
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        texts = [f" {MARK} ".join(w.decode() for w in words[at:at + 256]) + f" {MARK}" for at in range(0, len(words), 256)]
+        ids = np.fromiter(chain.from_iterable(
+            e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.uint32)
+        ends = np.flatnonzero(ids == mark[0])
+        if len(mark) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        self.code.update(zip(words, range(len(self.code), len(self.code) + len(words))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in encoded])])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in encoded for i in x), np.uint32)])
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        ids, sizes = self._ids(words)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, ``end_id`` after each text, and the number per text."""
-        if len(self.code) > CACHED_WORDS:
-            self.clear()
         split = [t.encode().split() if t else [] for t in texts]
-        new = list({w for words in split for w in words}.difference(self.code))
+        known = len(self.code)
+        per_text = np.fromiter(map(len, split), np.int64, len(split))
+        codes = np.fromiter(map(self.code.__getitem__, chain.from_iterable(split)), np.int64, int(per_text.sum()))
+        new = list(islice(self.code, known, None))
         if new:
             self._learn(new)
-        per_text = np.fromiter(map(len, split), np.int64, len(split))
-        codes = np.fromiter((self.code[w] for words in split for w in words), np.int64, int(per_text.sum()))
         size = self.starts[codes + 1] - self.starts[codes]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends[:-1], size)]
         text_ends = ends[np.cumsum(per_text)]
+        if len(self.code) > CACHED_WORDS:
+            for word in new[max(0, CACHED_WORDS - known):]:
+                del self.code[word]
+            self.starts = self.starts[:len(self.code) + 1]
+            self.ids = self.ids[:self.starts[-1]]
         return (np.insert(ids, text_ends, np.uint32(end_id)),
                 np.diff(text_ends, prepend=0) + 1)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> CachedEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return CachedEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Encode whole texts and write them to ``path`` in ascending order of ``id_col``.
@@ -129,11 +164,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     of ids, as rows of ``SEGMENT_SCHEMA``. Returns the files' rows.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = CachedEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, segment = shared_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, held = [], [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                piece = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                piece = batch.slice(at, TEXTS_AT_ONCE)
                 new, per_text = encoder.encode(piece.column(1).to_pylist(), end_id)
                 doc_ids += piece.column(0).to_pylist()
                 lengths.append(per_text)
