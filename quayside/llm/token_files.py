@@ -35,7 +35,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ids; see the module's description."""
     count = len(ids)
     blocks = -(-count // BLOCK)
-    table = np.resize(ids[-1:].astype("<u4"), blocks * BLOCK)  # the last block is filled up with the last id
+    table = np.full(blocks * BLOCK, ids[-1] if count else 0, "<u4")  # the last block is filled up with the last id
     table[:count] = ids
     table = table.reshape(blocks, BLOCK)
     base = table.min(axis=1, initial=2 ** 32 - 1)
