@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, keep: list[str | Column], id_col: str = "doc_id
     inside = Window.partitionBy("source", "bucket").orderBy("draw", "tokens").rowsBetween(Window.unboundedPreceding, -1)
     ordered = (placed.withColumn("within", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
                .join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in"))))
-    start = "before + within"
+    start = "(before + within)"
     return (ordered.where(f"{start} < wanted")
             .withColumn("copy", F.explode(F.expr(f"sequence(0L, (wanted - 1 - {start}) div total)")))
             .select("row", "source", "tokens", "copy",
