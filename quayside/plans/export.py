@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from quayside.plans.feeds import zone
 from quayside.session import new_work_dir
 from quayside.sinks.snapshots import SnapshotTable
 
-EXPORT_FORMATS = ("csv", "parquet")
 PART_PREFIX = "part_"
 
 # CSV settings that keep values verbatim: '' is written quoted and NULL as an
@@ -31,43 +31,63 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue"
 EMPTY_MARK = "\u0001"
 
 
-def write_export(df: DataFrame, root: str, fmt: str, partition_col: str) -> str:
-    """Write ``df`` as the next complete export version; returns its path."""
+def write_export(df: DataFrame, root: str, fmt: str, partition_col: str | None = None,
+                 options: dict[str, str] | None = None) -> str:
+    """Write ``df`` as the next complete export version; returns its path.
+
+    ``fmt`` is any format in which Spark can write these columns. Spark refuses an unknown
+    one before it writes, so earlier versions stay as they are.
+    """
     fmt = fmt.strip().lower()
-    if fmt not in EXPORT_FORMATS:
-        raise ValueError(f"unsupported export format {fmt!r}")
-    part = PART_PREFIX + partition_col
     table = SnapshotTable(df.sparkSession, root)
-    versions = table._versions()
-    path = table.path((versions[-1] + 1) if versions else 1)
-    # NULL goes to Hive's default folder; '' gets a folder of its own.
-    folder = F.when(F.col(partition_col) == "", F.lit('""')).otherwise(F.col(partition_col))
-    writer = (df.withColumn(part, folder).hint("rebalance", part)
-              .write.mode("errorifexists").format(fmt).partitionBy(part))
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.save(path)
+    path = table.path(table.next_version())
+    if partition_col:
+        part = PART_PREFIX + partition_col
+        # NULL goes to Hive's default folder; '' gets a folder of its own.
+        folder = F.when(F.col(partition_col) == "", F.lit('""')).otherwise(F.col(partition_col))
+        df = df.withColumn(part, folder).hint("rebalance", part)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_col:
+        writer = writer.partitionBy(part)
+    writer.options(**_options(fmt, options)).save(path)
     return path
 
 
-def read_export(spark: SparkSession, path: str, fmt: str, columns: list[str]) -> DataFrame:
-    """Read an export back as its own string columns, dropping the folder column."""
-    reader = spark.read.format(fmt).option("basePath", path)
+def _options(fmt: str, options: dict[str, str] | None) -> dict[str, str]:
+    return {**(CSV_OPTIONS if fmt == "csv" else {}), **(options or {})}
+
+
+def read_export(spark: SparkSession, path: str, fmt: str, schema: StructType,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Read an export back with the columns and types of ``schema``, without the folder column."""
+    fmt = fmt.strip().lower()
+    options = _options(fmt, options)
     if fmt == "csv":
-        ddl = ", ".join(f"`{c}` string" for c in columns)
-        reader = (reader.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"})
-                  .option("emptyValue", EMPTY_MARK).schema(ddl))
-        df = reader.load(path)
-        return df.select(*[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
-                           for c in columns])
-    return reader.load(path).select(*columns)
+        options["emptyValue"] = EMPTY_MARK
+    df = spark.read.format(fmt).options(**options).schema(schema).load(path)
+    if fmt != "csv":
+        return df.select(*schema.names)
+    return df.select(*[F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema])
 
 
 def export_table(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet",
-                 partition_col: str = "country") -> DataFrame:
+                 partition_col: str | None = "country", options: dict[str, str] | None = None) -> DataFrame:
     """Export ``df`` and return the rows read back from the new export."""
-    path = write_export(df, root, fmt, partition_col)
-    return read_export(spark, path, fmt.strip().lower(), df.columns)
+    path = write_export(df, root, fmt, partition_col, options)
+    return read_export(spark, path, fmt, df.schema, options)
+
+
+def order_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order table exported as CSV, JSON, ORC and Parquet, each read back."""
+    orders = zone(spark, base_dir).order_store.select("order_id", "customer_uid", "total", "order_date", "status")
+    work = new_work_dir(spark, "order_export")
+    parts = [export_table(spark, orders, f"{work}/{fmt}", fmt, None).select(F.lit(fmt).alias("fmt"), "*")
+             for fmt in ("csv", "json", "orc", "parquet")]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def output_sink(spark: SparkSession, base_dir: str) -> DataFrame:
