@@ -103,8 +103,13 @@ class AttemptLog:
         return [name.split("=", 1)[1] for name in sorted(list_children(self.spark, self.root))
                 if name.startswith(self.prefix + "=")]
 
-    def committed(self) -> list[str]:
-        return [path for key in self.keys() if (path := self.committed_attempt(key))]
+    def committed(self, since: int | None = None) -> list[str]:
+        """The first committed attempt of each key; only of keys from ``since`` on, if given."""
+        fs, pattern = _fs(self.spark, f"{self.root}/{self.prefix}=*/attempt=*/_SUCCESS")
+        found = {}
+        for path in sorted(str(s.getPath().getParent().toString()) for s in fs.globStatus(pattern) or []):
+            found.setdefault(path.rsplit("/", 2)[1].split("=", 1)[1], path)
+        return [path for key, path in found.items() if since is None or int(key) >= since]
 
     def write(self, key, df: DataFrame, fmt: str = "parquet", partition_by=(), options=None) -> str:
         done = self.committed_attempt(key)
@@ -119,8 +124,8 @@ class AttemptLog:
         writer.save(path)
         return path
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        paths = self.committed()
+    def read(self, schema: str | None = None, since: int | None = None) -> DataFrame | None:
+        paths = self.committed(since)
         if not paths:
             return self.spark.createDataFrame([], schema) if schema else None
         reader = self.spark.read
