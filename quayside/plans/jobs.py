@@ -16,6 +16,8 @@ from quayside.plans.feeds import CUSTOMERS_CSV, feed_config, feed_files, prepare
 from quayside.session import new_work_dir
 from quayside.sinks.snapshots import SnapshotTable
 from quayside.sources.csv_feed import file_info
+from quayside.sources.listing import IDENTITY, select_files
+from quayside.sources.tables import LandingZone
 
 
 def _run(job: loads.KeyedLoad, **kw) -> DataFrame:
@@ -68,6 +70,23 @@ def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(job)
 
 
+def without_run(z: LandingZone, run_id: int | None) -> LandingZone:
+    """The landing zone as if the customer deliveries that a run loaded had never arrived."""
+    loaded = select_files(z.load_ledger, "customers").where((F.col("status") == "loaded") & (F.col("run_id") == F.lit(run_id)))
+    return z.with_table("feed_files", z.feed_files.join(loaded.select(*IDENTITY).distinct(), IDENTITY, "left_anti"))
+
+
+def delivery_retraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Undo the last customer run: rebuild the table from all other deliveries.
+
+    The retracted files stay recorded as loaded, so later runs do not load them again.
+    """
+    z = zone(spark, base_dir)
+    last = select_files(z.load_ledger, "customers").where("status = 'loaded'").agg(F.max("run_id")).first()[0]
+    job = loads.all_feeds_load(without_run(z, last), new_work_dir(spark, "delivery_retraction"), use_ledger=False)
+    return _run(job)
+
+
 def _csv_jobs(spark: SparkSession, base_dir: str, name: str):
     """The customer and order CSV loads of one run, sharing run id and time."""
     z = zone(spark, base_dir)
