@@ -57,7 +57,7 @@ def first_load_empty_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original job: every customer CSV file, renamed and upserted, no rule checks."""
+    """Every customer CSV file, renamed and upserted, whatever the ledger says and without rule checks."""
     job = loads.customer_csv_load(zone(spark, base_dir), new_work_dir(spark, "full_reload"),
                                   use_ledger=False, check_rules=False, replace_all=True)
     return _run(job, preview=True)

@@ -56,7 +56,7 @@ class KeyedLoad:
     supplied it; otherwise the newest row per key wins and replaces the columns
     its file supplied. ``use_ledger`` selects only pending files; otherwise all
     non-empty files count. ``check_rules`` False applies only file refusal and
-    the key check, as the original job did. ``replace_all`` makes a winning
+    the key check. ``replace_all`` makes a winning
     row replace every column, supplied or not.
     """
 
