@@ -6,9 +6,10 @@ runs of adjacent retained values occur in both. Inverted lists of these runs giv
 candidates; estimates on the union of two sketches drop the hopeless ones, and the full
 sets decide.
 
-All pairs of a list are never formed. In each round every list compares its members
-with one of them, the hub, unless they are known to be connected. Hubs change from round
-to round until no new link turns up.
+Short lists compare all their members, so texts that are similar beyond what many others
+share with them always meet. Long lists never form all pairs: in each round they compare
+their members with one of them, the hub, unless they are known to be connected. Hubs change
+from round to round until no new link turns up.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from quayside.session import new_work_dir
 SKETCH = 96                # at 0.8, about one pair of long texts in a million shares no run
 PERCENT = 80               # similarity from which two documents are linked
 SLACK = 5                  # standard errors by which an estimate may miss
+SHORT = 16                 # lists with up to so many documents compare all of them
+HUBS = 16                  # different hubs that the lists of one group have in a round
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
@@ -129,6 +132,15 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(x) + len(y) - both)
 
 
+def _pairs_of_short(lists: DataFrame) -> DataFrame:
+    """Pairs of documents of similar size that share a list of at most ``SHORT`` members."""
+    near = f"100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
+    return (lists.where(f"size <= {SHORT}").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("node", "n"))).alias("all"))
+            .select(F.explode(F.expr(f"""flatten(transform(all, (x, i) -> transform(
+                filter(slice(all, i + 2, {SHORT}), y -> {near}), y -> struct(x.node as a, y.node as b))))""")).alias("pair"))
+            .select("pair.*").where("a != b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -166,18 +178,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     full = stored(_sets(wanted, width, keys=False).dropDuplicates(["id", "same"]).select("id", "data"), "full")
 
     links = stored(copies.distinct(), "copies")
-    lists = lists.join(central, "node").select("node", "n", "rank", "key", F.col("node").alias("group"))
+    short = _pairs_of_short(lists)
+    lists = (lists.where(f"size > {SHORT}").join(central, "node")
+             .select("node", "n", "rank", "key", F.col("node").alias("group")))
     tested, number = None, 0
     while True:
-        rank = "rank" if number == 0 else f"xxhash64(node, key, {number})"
+        rank = "rank" if number == 0 else f"xxhash64(node, pmod(key, {HUBS}), {number})"
         hubs = (lists.groupBy("key")
                 .agg(F.expr(f"max_by(struct(node, n, group), struct({rank}, node))").alias("hub"),
                      F.expr("min(group) != max(group)").alias("open")).where("open").drop("open"))
         # Lists whose members are all connected are done.
         lists = stored(lists.join(hubs, "key"), f"lists-{number}")
         pairs = (lists.where(f"group != hub.group and 100 * least(n, hub.n) >= {PERCENT} * greatest(n, hub.n)")
-                 .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{number}")
+                 .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")))
+        pairs = (pairs.unionByName(short).distinct() if tested is None else
+                 pairs.distinct().join(tested, ["a", "b"], "left_anti"))
+        pairs = stored(pairs, f"pairs-{number}")
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = stored(_confirm(pairs.join(full.select(F.col("id").alias("a"), F.col("data").alias("x")), "a")
                                 .join(full.select(F.col("id").alias("b"), F.col("data").alias("y")), "b"))
