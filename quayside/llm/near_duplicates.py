@@ -195,8 +195,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
                  pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         pairs = stored(pairs, f"pairs-{number}")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        found = stored(_confirm(pairs.join(full.select(F.col("id").alias("a"), F.col("data").alias("x")), "a")
-                                .join(full.select(F.col("id").alias("b"), F.col("data").alias("y")), "b"))
+        # Only the sets that a round compares are shuffled, not all of them again.
+        left = full.select(F.col("id").alias("a"), F.col("data").alias("x"))
+        right = full.select(F.col("id").alias("b"), F.col("data").alias("y")).join(pairs.select("b"), "b", "left_semi")
+        found = stored(_confirm(pairs.join(left, "a").join(right, "b"))
                        .select(F.col("b").alias("id"), F.col("a").alias("node")), f"links-{number}")
         if found.isEmpty():
             break
