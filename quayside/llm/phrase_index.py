@@ -83,7 +83,9 @@ def windows_of(items: list[tuple[str, str | None]], width: int) -> tuple[list[st
 def _near(places: np.ndarray, wanted: np.ndarray, slop: int) -> np.ndarray:
     """Which of ``wanted`` have one of the sorted ``places`` at most ``slop`` away."""
     at = np.searchsorted(places, wanted - slop)
-    return places[np.minimum(at, len(places) - 1)] <= wanted + slop if len(places) else np.zeros(len(wanted), bool)
+    near = at < len(places)
+    near[near] = places[at[near]] <= wanted[near] + slop
+    return near
 
 
 def find_in_shard(shard: dict, phrases: list[list[bytes]], slop: int = 0) -> Iterator[tuple[int, np.ndarray]]:
