@@ -9,13 +9,14 @@ sets decide.
 Short lists compare all their members, so texts that are similar beyond what many others
 share with them always meet. Long lists never form all pairs: in each round they compare
 their members with one of them, the hub, unless they are known to be connected. Hubs change
-from round to round until no new link turns up.
+from round to round until no new link turns up. Members that share a list but are still not
+connected are then compared with each other, in blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ PERCENT = 80               # similarity from which two documents are linked
 SLACK = 5                  # standard errors by which an estimate may miss
 SHORT = 16                 # lists with up to so many documents compare all of them
 HUBS = 16                  # different hubs that the lists of one group have in a round
+BLOCK_DOCS = 128           # documents that a block compares with others at once, about
+BLOCK_HASHES = 250_000     # hashes of either side of a block, about
 
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
@@ -141,6 +144,60 @@ def _pairs_of_short(lists: DataFrame) -> DataFrame:
             .select("pair.*").where("a != b"))
 
 
+def _compare_block(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Links between similar documents of both sides, one for each left document and right group."""
+    def parts(side: pa.Table):
+        data = side.column("data").combine_chunks()
+        return (side.column("node").to_numpy(), side.column("group").to_numpy(),
+                data.flatten().to_numpy(), data.value_lengths().to_numpy().astype(np.int64))
+
+    links: dict[tuple[int, int], tuple[int, int]] = {}
+    if left.num_rows and right.num_rows:
+        (nodes, groups, x, sizes), (others, other_groups, y, other_sizes) = parts(left), parts(right)
+        hashes, codes = np.unique(x, return_inverse=True)
+        has = np.zeros((len(hashes), len(nodes)), np.uint8)
+        has[codes, np.repeat(np.arange(len(nodes)), sizes)] = 1
+        at = np.minimum(np.searchsorted(hashes, y), len(hashes) - 1)
+        known, ends = hashes[at] == y, np.cumsum(other_sizes)
+        for other, group, size, end in zip(others.tolist(), other_groups.tolist(), other_sizes.tolist(), ends.tolist()):
+            both = has[at[end - size:end][known[end - size:end]]].sum(axis=0, dtype=np.int32)
+            for i in np.flatnonzero((100 * both >= PERCENT * (sizes + size - both)) & (groups != group)).tolist():
+                links[i, group] = (int(nodes[i]), other)
+    return pa.table({"id": pa.array([a for a, _ in links.values()], pa.int64()),
+                     "node": pa.array([b for _, b in links.values()], pa.int64())})
+
+
+def _links_across_groups(lists: DataFrame, full: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links ``(id, node)`` between documents of different groups that share one of ``lists``.
+
+    At least one of two such documents is outside the list's largest group. These documents
+    are put into blocks, by a list that they share, and each block is compared with all
+    documents that share any list with it, a bounded piece of them at a time.
+    """
+    members = lists.groupBy("key", "group").agg(F.count("*").alias("members"))
+    main = members.groupBy("key").agg(F.sum("members").alias("size"),
+                                      F.expr("max_by(group, struct(members, group))").alias("main"))
+    outside = stored(lists.join(main, "key").where("group != main").select("key", "node", "n", "group", "size"), "outside")
+    homes = outside.groupBy("node", "n", "group").agg(F.expr("max(struct(size, key)).key").alias("home"))
+    blocks = homes.groupBy("home").agg(
+        F.expr(f"greatest(ceil(count(*) / {BLOCK_DOCS}), ceil(sum(n) / {BLOCK_HASHES}))").alias("blocks"))
+    placed = stored(homes.join(blocks, "home").select(
+        "home", F.expr("pmod(xxhash64(node), blocks)").alias("block"), "node", "n", "group"), "placed")
+    keys = (outside.select("key", "node").join(placed.drop("group"), "node").groupBy("home", "block", "key")
+            .agg(F.min("n").alias("least"), F.max("n").alias("most")))
+    others = stored(keys.join(lists.select("key", "node", "n", "group"), "key")
+                    .where(f"100 * n >= {PERCENT} * least and 100 * most >= {PERCENT} * n")
+                    .select("home", "block", "node", "n", "group").distinct(), "others")
+    pieces = others.groupBy("home", "block").agg(F.expr(f"ceil(sum(n) / {BLOCK_HASHES})").alias("pieces"))
+    data = full.withColumnRenamed("id", "node")
+    columns = ["home", "block", "piece", "node", "group", "data"]
+    left = (placed.join(pieces, ["home", "block"]).withColumn("piece", F.explode(F.expr("sequence(0L, pieces - 1)")))
+            .join(data, "node").select(*columns).toDF(*columns))
+    right = (others.join(pieces, ["home", "block"]).withColumn("piece", F.expr("pmod(xxhash64(node, 1), pieces)"))
+             .join(data, "node").select(*columns).toDF(*columns))
+    return left.groupBy(*columns[:3]).cogroup(right.groupBy(*columns[:3])).applyInArrow(_compare_block, "id bigint, node bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -208,6 +265,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
             found.join(group_of.toDF("id", "x"), "id").join(group_of.toDF("node", "y"), "node"), "x", "y")
         lists = (lists.drop("hub").join(joined.withColumnRenamed("node", "group"), "group", "left")
                  .select("node", "n", "rank", "key", F.coalesce("component", "group").alias("group")))
+    if not lists.isEmpty():
+        links = links.unionByName(stored(_links_across_groups(lists, full, stored), "links-across"))
     groups = components_of_links(links, "id", "node")
     return (sets.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
