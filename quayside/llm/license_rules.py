@@ -13,14 +13,15 @@ from typing import NamedTuple
 class Rule(NamedTuple):
     name: str
     label: str
-    keyword: str      # text that every match contains; the rule is skipped without it
+    keywords: list[str]   # every match contains one of them; the rule is skipped without them
     pattern: str
     confidence: float
+    gate: str             # pattern that every match contains; texts without any rule's gate are skipped
 
 
-# label | words as they follow "SPDX-License-Identifier" | keyword | name in prose
+# label | words as they follow "SPDX-License-Identifier" | keywords | name in prose
 LICENSES = """
-mit | mit | mit | (?:mit|expat|mit expat)(?: x11)?
+mit | mit | mit, expat | (?:mit|expat|mit expat)(?: x11)?
 mit-0 | mit 0 | mit | mit no attribution
 apache-2.0 | apache 2 0 | apache | apache(?: software)?(?: public)?(?: license)?(?: version)?(?: v)? ?2(?: 0)?
 apache-1.1 | apache 1 1 | apache | apache(?: software)?(?: license)?(?: version)? 1 1
@@ -34,10 +35,10 @@ lgpl-2.0 | lgpl 2 0(?: only| or later)? | l | (?:gnu )?(?:lgpl|library general p
 agpl-3.0 | agpl 3 0(?: only| or later)? | a | (?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?3(?: 0)?
 gfdl-1.3 | gfdl 1 3(?: only| or later)? | free doc | (?:gnu )?free documentation license(?: version)? 1 3
 gfdl-1.2 | gfdl 1 2(?: only| or later)? | free doc | (?:gnu )?free documentation license(?: version)? 1 2
-bsd-2-clause | bsd 2 clause | bsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)
+bsd-2-clause | bsd 2 clause | bsd, freebsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)
 bsd-3-clause | bsd 3 clause | bsd | (?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd|three clause bsd)
 bsd-4-clause | bsd 4 clause | bsd | (?:original bsd|old bsd|bsd 4 clause|4 clause bsd|four clause bsd)
-0bsd | 0bsd | bsd | (?:0bsd|zero clause bsd|bsd zero clause)
+0bsd | 0bsd | bsd, 0bsd | (?:0bsd|zero clause bsd|bsd zero clause)
 mpl-2.0 | mpl 2 0 | m | (?:mpl|mozilla public license)(?: version| v)? ?2(?: 0)?
 mpl-1.1 | mpl 1 1 | m | (?:mpl|mozilla public license)(?: version| v)? ?1 1
 epl-2.0 | epl 2 0 | e | (?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?
@@ -91,7 +92,7 @@ elastic-2.0 | elastic 2 0 | elastic | elastic license(?: version)?(?: 2 0)?
 sspl-1.0 | sspl 1 0 | s | (?:sspl|server side public license)(?: version| v)?(?: ?1)?
 """.strip().splitlines()
 
-# label | keyword | sentence of the license's own text
+# label | keywords | sentence of the license's own text
 SENTENCES = """
 mit | deal in the software | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction
 mit | substantial portions | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
@@ -116,7 +117,7 @@ cc0-1.0 | creativecommons org publicdomain | creativecommons org publicdomain ze
 public-domain | public domain | (?:released|placed|dedicated) (?:in|into|to) the public domain
 proprietary | all rights reserved | all rights reserved
 proprietary | confidential | proprietary and confidential
-proprietary | redistribution | (?:redistribution|reproduction) (?:is )?(?:strictly )?prohibited
+proprietary | redistribution, reproduction | (?:redistribution|reproduction) (?:is )?(?:strictly )?prohibited
 """.strip().splitlines()
 
 # Plain phrases that mark a family whatever else is around them.
@@ -126,8 +127,9 @@ GRANT = (r" (?:licen[cs]ed|released|distributed|published|available|provided|off
          r"(?: for use)? (?:under|by|subject to)(?: the)?(?: terms of(?: the)?)?")
 
 
-def _rule(kind: str, at: int, label: str, keyword: str, pattern: str, confidence: float) -> Rule:
-    return Rule(f"{kind}-{at}-{label}", label, f" {keyword}", f"{pattern}(?= )", confidence)
+def _rule(kind: str, at: int, label: str, keywords: str, pattern: str, confidence: float, gate: str | None = None) -> Rule:
+    words = [f" {word}" for word in keywords.split(", ")]
+    return Rule(f"{kind}-{at}-{label}", label, words, f"{pattern}(?= )", confidence, gate or "|".join(words))
 
 
 def signature_rules() -> list[Rule]:
@@ -137,12 +139,12 @@ def signature_rules() -> list[Rule]:
     rules = [_rule("identifier", i, label, "spdx license identifier", f" spdx license identifier {ids}", 1.0)
              for i, (label, ids, _, _) in enumerate(rows)]
     for i, line in enumerate(SENTENCES):
-        label, keyword, sentence = (part.strip() for part in line.split(" | "))
-        rules.append(_rule("sentence", i, label, keyword, f" {sentence}", 0.95))
-    rules += [_rule("grant", i, label, keyword, f"{GRANT} {name}(?: licen[cs]e)?", 0.9)
-              for i, (label, _, keyword, name) in enumerate(rows)]
-    rules += [_rule("name", i, label, keyword, f" {name} licen[cs]e", 0.7)
-              for i, (label, _, keyword, name) in enumerate(rows)]
-    rules += [Rule(f"phrase-{label}", label, f" {phrase}", f" {phrase}(?= )", 0.5)
+        label, keywords, sentence = (part.strip() for part in line.split(" | "))
+        rules.append(_rule("sentence", i, label, keywords, f" {sentence}", 0.95))
+    rules += [_rule("grant", i, label, keywords, f"{GRANT} {name}(?: licen[cs]e)?", 0.9, GRANT)
+              for i, (label, _, keywords, name) in enumerate(rows)]
+    rules += [_rule("name", i, label, keywords, f" {name} licen[cs]e", 0.7, " licen[cs]e")
+              for i, (label, _, keywords, name) in enumerate(rows)]
+    rules += [Rule(f"phrase-{label}", label, [f" {phrase}"], f" {phrase}(?= )", 0.5, f" {phrase}")
               for phrase, label in PHRASES.items()]
     return rules

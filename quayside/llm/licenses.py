@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.license_rules import Rule, signature_rules
 
-RULE_TYPE = "array<struct<name:string,label:string,keyword:string,pattern:string,confidence:double,priority:int>>"
-
-# A text without any of these words can match no rule; most texts stop here.
-GATE_WORDS = [" licen", " spdx ", " permission", " redistribut", " public domain", " copyright notice",
-              " advertising materials", " rights reserved", " confidential", " without any express",
-              " unencumbered", " gnu org", " apache org", " boost org", " creativecommons org", " under ",
-              " covered by ", " subject to ", " reproduction", " endorse or promote", " source code form"]
+RULE_TYPE = "array<struct<name:string,label:string,keywords:array<string>,pattern:string,confidence:double,priority:int>>"
 
 # Number of words in a normalised piece of text: each has one space before it.
 WORDS_IN = "(octet_length({0}) - octet_length(replace({0}, ' ', '')))"
@@ -24,7 +18,7 @@ WORDS_IN = "(octet_length({0}) - octet_length(replace({0}, ' ', '')))"
 # matches, so running word counts give each match's first and last word.
 DETECTIONS = f"""
 flatten(transform(
-  filter(rules, r -> contains(words, r.keyword) and words rlike r.pattern),
+  filter(rules, r -> exists(r.keywords, k -> contains(words, k)) and words rlike r.pattern),
   r -> aggregate(
     zip_with(split(words, r.pattern, -1), regexp_extract_all(words, r.pattern, 0),
              (gap, hit) -> named_struct('gap', gap, 'hit', hit)),
@@ -74,7 +68,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     rules = signature_rules() if rules is None else rules
     table = json.dumps([{**r._asdict(), "priority": i} for i, r in enumerate(rules)])
-    gate = " or ".join(f"contains(words, '{word}')" for word in GATE_WORDS)
+    # Most texts match no rule's gate and stop here.
+    gate = "words rlike '" + "|".join(dict.fromkeys(r.gate for r in rules)).replace("\\", "\\\\").replace("'", "\\'") + "'"
     none = "cast(array() as array<struct<first:int,minus_last:int,priority:int,rule:string,label:string,confidence:double>>)"
     words = docs.select(F.col(id_col), normalised_words(F.col(text_col)).alias("words"))
     found = words.select(
