@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.mixing import mix_sources
 from quayside.llm.near_duplicates import keep_one_of_each
-from quayside.llm.phrase_index import find_overlaps
+from quayside.llm.phrase_index import drop_overlapping
 from quayside.llm.quality import keep_good
 from quayside.llm.queries import read, tokenizer_file
 from quayside.llm.token_files import token_file_digest
@@ -31,9 +31,7 @@ def deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    found = find_overlaps(docs, read(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    leaks = found.select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["leak"], "left_anti")
+    return drop_overlapping(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

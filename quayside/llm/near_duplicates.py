@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quayside.llm.bloom import blocks_for, bloom_filter, may_contain
 from quayside.llm.words import lower_words
 from quayside.operators.components import components_of_links
-from quayside.session import new_work_dir
+from quayside.session import new_work_dir, numbered_rows
 
 SKETCH = 96                # at 0.8, about one pair of long texts in a million shares no run
 PERCENT = 80               # similarity from which two documents are linked
@@ -274,7 +274,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
             .withColumn("kept", F.expr("doc_id is null or doc_id = component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of near duplicates, with all columns."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+def keep_one_of_each(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The first row of ``docs`` of each group of near duplicates, with all columns.
+
+    Rows count one by one, whatever their ids: of equal rows with words, one is kept.
+    """
+    rows = numbered_rows(docs, "_row")
+    gone = near_duplicates(rows, id_col="_row", text_col=text_col).where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

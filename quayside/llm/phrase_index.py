@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.words import alnum_words
-from quayside.session import new_work_dir
+from quayside.session import new_work_dir, numbered_rows
 
 SHARD_TOKENS = 500_000     # a shard is closed once it holds so many tokens
 BLOCK_TOKENS = 2_000_000   # phrases are looked up in blocks of about so many words
@@ -67,7 +67,7 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     return docs.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
 
 
-def windows_of(items: list[tuple[str, str | None]], width: int) -> tuple[list[str], list[list[bytes]], np.ndarray]:
+def windows_of(items: list[tuple[str | None, str | None]], width: int) -> tuple[list[str | None], list[list[bytes]], np.ndarray]:
     """Items, different windows of ``width`` consecutive words, and which item has which window.
     An item with fewer words is one window."""
     names, found, pairs = [], {}, set()
@@ -119,10 +119,10 @@ FOUND_SCHEMA = "found_first array<int>, found_words array<int>, found_item array
 RESULT_SCHEMA = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>"
 
 
-def item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[str, str]]]:
+def item_blocks(items: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[str | None, str]]]:
     """The items in blocks of bounded size, at least one block."""
     block, size = [], 0
-    for item, text in items.select(F.col(item_col).cast("string"), text_col).dropna().toLocalIterator():
+    for item, text in items.select(F.col(item_col).cast("string"), text_col).dropna(subset=[text_col]).toLocalIterator():
         block.append((item, text))
         size += len(alnum_words(text))
         if size >= BLOCK_TOKENS:
@@ -137,7 +137,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
 
     ``n_hit`` counts document words inside any occurrence of any window of ``width``
     consecutive item words; ``items`` lists, sorted, the ids of the items with such a
-    window. Null items, and items or documents without words, match nothing. With
+    window. Items without an id count in ``n_hit`` but are not listed. Items or documents
+    without words match nothing. With
     ``slop`` above 0, windows also match with each word up to that many places off.
     A large benchmark is looked up block by block; what one block finds stays in the
     shard's row for the next.
@@ -153,7 +154,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
     return shards
 
 
-def _search(block: list[tuple[str, str]], width: int, slop: int, last: bool):
+def _search(block: list[tuple[str | None, str]], width: int, slop: int, last: bool):
     names, phrases, pairs = windows_of(block, width)
     items_of = [[] for _ in phrases]
     for window, item in pairs.tolist():
@@ -186,9 +187,17 @@ def _summary(cells: dict[str, pa.Array]) -> pa.RecordBatch:
     hits = np.concatenate([[0], np.cumsum(np.cumsum(edge[:-1]) > 0)])
     items = [set() for _ in cells["doc_ids"]]
     for doc, item in zip((np.searchsorted(starts, first, "right") - 1).tolist(), cells["found_item"].to_pylist()):
-        items[doc].add(item)
+        if item is not None:
+            items[doc].add(item)
     return pa.RecordBatch.from_arrays(
         [cells["doc_ids"], pa.array(np.diff(starts), pa.int64()),
          pa.array(hits[starts[1:]] - hits[starts[:-1]], pa.int64()),
          pa.array([sorted(x) for x in items], pa.list_(pa.string()))],
         ["doc_id", "n_words", "n_hit", "items"])
+
+
+def drop_overlapping(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that repeat no passage of the items, with all columns, whatever their ids."""
+    rows = numbered_rows(docs, "_row")
+    found = find_overlaps(rows, items, id_col="_row").where("n_hit > 0").select(F.col("doc_id").alias("_row"))
+    return rows.join(found, "_row", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

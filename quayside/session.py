@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC calendar days, runtime re-planning with
 # skew-join splitting, and Arrow for the few pandas UDFs.
@@ -57,3 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/quayside/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def numbered_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a different number for each row in the new column ``name``.
+
+    The rows are written to a work folder, so every later read has the same numbers.
+    """
+    path = new_work_dir(df.sparkSession, "numbered-rows")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
