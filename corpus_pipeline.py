@@ -35,14 +35,20 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once; those of small sources more often, so that these weigh more."""
+    """Every document at least once; those of small sources more often, so that these weigh more.
+
+    Rows are in the order of their blocks, so that every stretch of the output has the sources' weights.
+    """
     columns = [F.col(f"`{name}`") for name in docs.columns]
-    return mix_sources(docs, columns, repetition_limit=1.5).select("row.*")
+    order = ["block", "turn", "copy"]
+    return (mix_sources(docs, columns, repetition_limit=1.5)
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("row.*"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the corpus; returns each document's place, length and checksum in them."""
-    return token_file_digest(docs, tokenizer_file())
+    """Token files of the corpus, in the order of its Parquet files and their rows; returns each
+    document's place, length and checksum in them."""
+    return token_file_digest(docs, tokenizer_file(), [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -17,7 +17,7 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.session import new_work_dir
@@ -156,12 +156,12 @@ def shared_encoder(tokenizer_file: str) -> CachedEncoder:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """Encode whole texts and write them to ``path`` in ascending order of ``id_col``.
+                      text_col: str = "text", order: list[Column] | None = None) -> DataFrame:
+    """Encode whole texts and write them to ``path`` in ascending order of ``order``, or else of ``id_col``.
 
     Every document ends with ``end_id``; a null or empty text has only that. Rows with the
-    same id are all written, in order of their text; null ids come first. Each file holds one range
-    of ids, as rows of ``SEGMENT_SCHEMA``. Returns the files' rows.
+    same id are all written, without an ``order`` by their text; null ids then come first. Each file
+    holds one range of the order, as rows of ``SEGMENT_SCHEMA``. Returns the files' rows.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, segment = shared_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
@@ -180,8 +180,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if doc_ids:
             yield _segment(part, segment, doc_ids, lengths, ids)
 
-    ordered = (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-               .repartitionByRange("id").sortWithinPartitions("id", "text"))
+    keys = {f"order{i}": column for i, column in enumerate(order or [])}
+    ordered = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
+                          *[column.alias(name) for name, column in keys.items()])
+    ordered = (ordered.repartitionByRange(*(keys or ["id"])).sortWithinPartitions(*(keys or ["id", "text"]))
+               .select("id", "text"))
     ordered.mapInArrow(encode, SEGMENT_SCHEMA).write.option("maxRecordsPerFile", 16).parquet(path)
     return docs.sparkSession.read.schema(SEGMENT_SCHEMA).parquet(path)
 
@@ -224,6 +227,6 @@ def read_documents(segments: DataFrame) -> DataFrame:
             .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def token_file_digest(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_file_digest(docs: DataFrame, tokenizer_file: str, order: list[Column] | None = None) -> DataFrame:
     """Write the documents as token files in a new folder and read them back."""
-    return read_documents(write_token_files(docs, new_work_dir(docs.sparkSession, "token-files"), tokenizer_file))
+    return read_documents(write_token_files(docs, new_work_dir(docs.sparkSession, "token-files"), tokenizer_file, order=order))
