@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.alignment import align_tokenizers
 from quayside.llm.license_rules import PHRASES
 from quayside.llm.licenses import scan_licenses
 from quayside.llm.main_text import extract_main_text, train_model
@@ -18,13 +19,19 @@ from quayside.llm.quality import judge_quality
 from quayside.llm.token_files import token_file_digest
 from quayside.llm.toxicity import learn_model, score_toxicity
 from quayside.llm.urls import judge_urls
+from quayside.llm.vector_groups import vector_groups
+from quayside.llm.whitening import whiten
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_file() -> str:
     """The vocabulary for token files, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return vocabulary("word_bpe_49k.json")
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -105,3 +112,19 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents dealt out to blocks, small sources more often."""
     mixed = mix_sources(read(spark, sf_dir, "documents"), ["doc_id"], repetition_limit=1.5)
     return with_places(mixed).select("row.doc_id", "source", "tokens", "copy", "block", "place")
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links to similar ones of its label, and its group."""
+    return vector_groups(read(spark, sf_dir, "embeddings"), least=0.93)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight whitened coordinates of each embedding."""
+    white = whiten(read(spark, sf_dir, "embeddings"), "vec_id", "embedding", components=8)
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in each document."""
+    return align_tokenizers(read(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
