@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.changes import table_diff
 from quayside.operators.merge import latest_per_key, latest_supplied_per_key, upsert
 from quayside.plans import loads
 from quayside.plans.feeds import CUSTOMERS_CSV, feed_config, feed_files, prepare_csv, zone
 from quayside.session import new_work_dir
-from quayside.sinks.snapshots import SnapshotTable
+from quayside.sinks.buckets import BucketedTable
 from quayside.sources.csv_feed import file_info
 from quayside.sources.listing import IDENTITY, select_files
 from quayside.sources.tables import LandingZone
@@ -57,9 +58,12 @@ def first_load_empty_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every customer CSV file, renamed and upserted, whatever the ledger says and without rule checks."""
+    """Every customer CSV file, renamed and upserted, whatever the ledger says and without rule checks.
+
+    Each column takes its newest supplied value; one that no file supplied keeps the stored value.
+    """
     job = loads.customer_csv_load(zone(spark, base_dir), new_work_dir(spark, "full_reload"),
-                                  use_ledger=False, check_rules=False, replace_all=True)
+                                  use_ledger=False, check_rules=False, per_column=True)
     return _run(job, preview=True)
 
 
@@ -133,25 +137,6 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_diff(z.customer_store, after, job.target.keys, job.target.non_keys)
 
 
-def table_diff(before: DataFrame, after: DataFrame, keys, columns) -> DataFrame:
-    """Compare two versions of a keyed table; NULLs compare equal to NULLs."""
-    b = before.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in columns], F.lit(True).alias("_in_b"))
-    a = after.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in columns], F.lit(True).alias("_in_a"))
-    j = a.join(b, list(keys), "full_outer")
-    differs = {c: ~F.col(f"_a_{c}").eqNullSafe(F.col(f"_b_{c}")) for c in columns}
-    any_diff = F.lit(False)
-    for c in columns:
-        any_diff = any_diff | differs[c]
-    inserted = F.col("_in_b").isNull()
-    deleted = F.col("_in_a").isNull()
-    change = (F.when(inserted, "inserted").when(deleted, "deleted")
-              .when(any_diff, "updated").otherwise("unchanged"))
-    changed = F.when(inserted, F.concat_ws(",", *[F.when(F.col(f"_a_{c}").isNotNull(), F.lit(c))
-                                                  for c in columns]))
-    changed = changed.otherwise(F.concat_ws(",", *[F.when(differs[c], F.lit(c)) for c in columns]))
-    return j.select(*keys, change.alias("change"), changed.alias("changed_columns"))
-
-
 # -- merge operators on the customer CSV feed ---------------------------------
 
 def _projected(spark: SparkSession, base_dir: str):
@@ -182,8 +167,8 @@ def keyed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     order = F.struct("modified_at", "file_id", "position")
     winners = latest_per_key(keyed.withColumn("_full", full), t.keys, t.non_keys + ["_full"], order)
     batch = winners.where(F.col("_full"))
-    table = SnapshotTable(spark, new_work_dir(spark, "keyed_upsert"))
-    table.commit(upsert(z.customer_store, batch, t.keys, t.non_keys).select(*t.keys, *t.non_keys))
+    table = BucketedTable(spark, new_work_dir(spark, "keyed_upsert"), t.keys)
+    table.update(batch, lambda stored, new: upsert(stored, new, t.keys, t.non_keys).select(*t.keys, *t.non_keys), z.customer_store)
     return table.read()
 
 

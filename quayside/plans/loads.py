@@ -7,8 +7,8 @@ last, and every earlier write is safe to repeat: reapplying a file gives the
 same winners, so a run that crashed before recording its files can simply be
 run again (:meth:`KeyedLoad.unrecorded_files` finds such files).
 
-Writes go under ``work_dir``: ``table/v=<n>`` snapshots, ``applied/v=<n>`` the
-files each snapshot applied, ``exceptions/run=<id>`` and ``ledger/run=<id>``.
+Writes go under ``work_dir``: ``table`` the versions of the table, of which a run
+rewrites only the buckets with changed keys, ``applied/v=<n>`` the files each version applied, ``exceptions/run=<id>`` and ``ledger/run=<id>``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from quayside.operators.merge import latest_per_key, latest_supplied_per_key, up
 from quayside.plans.feeds import (CUSTOMERS_CSV, CUSTOMERS_XLSX, CUSTOMERS_XML, KEY_REASON,
                                   ORDERS_CSV, SCHEMA_REASON, PreparedFeed, feed_config,
                                   prepare_csv, prepare_xlsx, prepare_xml, with_reasons)
+from quayside.sinks.buckets import BucketedTable
 from quayside.sinks.snapshots import AttemptLog, LedgerStore, SnapshotTable, write_exceptions
 from quayside.sources.config import TargetSchema
 from quayside.sources.listing import IDENTITY, pending_files, select_files
@@ -56,8 +57,8 @@ class KeyedLoad:
     supplied it; otherwise the newest row per key wins and replaces the columns
     its file supplied. ``use_ledger`` selects only pending files; otherwise all
     non-empty files count. ``check_rules`` False applies only file refusal and
-    the key check. ``replace_all`` makes a winning
-    row replace every column, supplied or not.
+    the key check. ``buckets`` divide a new table; a run rewrites those with changed keys.
+    Runs that share a ``table`` object may also expire its versions.
     """
 
     zone: LandingZone
@@ -67,10 +68,11 @@ class KeyedLoad:
     per_column: bool = False
     check_rules: bool = True
     empty_store: bool = False
-    replace_all: bool = False
+    buckets: int = 16
     run_id: int | None = None
     loaded_at: dt.datetime | None = None
     exception_format: str = "parquet"
+    table: BucketedTable | None = None
     _batch: DataFrame | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self):
@@ -82,7 +84,7 @@ class KeyedLoad:
         self.configs = {f: feed_config(self.zone, f) for f in self.feeds}
         self.target: TargetSchema = next(iter(self.configs.values())).target
         spark = self.zone.spark
-        self.table_store = SnapshotTable(spark, f"{self.work_dir}/table")
+        self.table_store = self.table or BucketedTable(spark, f"{self.work_dir}/table", self.target.keys, self.buckets)
         self.applied_store = SnapshotTable(spark, f"{self.work_dir}/applied")
         self.ledger_store = LedgerStore(spark, f"{self.work_dir}/ledger")
         self.exception_log = AttemptLog(spark, f"{self.work_dir}/exceptions", "run")
@@ -95,13 +97,15 @@ class KeyedLoad:
     def ledger(self) -> DataFrame:
         return self.ledger_store.read(self.zone.load_ledger)
 
-    def stored(self) -> DataFrame:
-        """The table before this run: the latest snapshot, else the given store."""
+    def initial(self) -> DataFrame:
+        """The table before the first run: the given store, or nothing."""
         if self.empty_store:
-            initial = self.zone.spark.createDataFrame([], self.target.ddl())
-        else:
-            initial = self.zone.table(_STORE[self.target_name])
-        return self.table_store.read(initial).select(*self.target.names)
+            return self.zone.spark.createDataFrame([], self.target.ddl())
+        return self.zone.table(_STORE[self.target_name])
+
+    def stored(self) -> DataFrame:
+        """The table before this run: its newest version, else the given store."""
+        return self.table_store.read(self.initial()).select(*self.target.names)
 
     # -- selection -----------------------------------------------------------
     def files(self) -> DataFrame:
@@ -125,7 +129,7 @@ class KeyedLoad:
         """
         files = self.files()
         # A list without a table of the same number belongs to a run that stopped before its table.
-        done = set(self.table_store.committed_versions()) & set(self.applied_store.committed_versions())
+        done = set(self.table_store.versions()) & set(self.applied_store.committed_versions())
         if not done:
             return files.limit(0)
         applied = self.zone.spark.read.parquet(self.applied_store.path(max(done)))
@@ -172,17 +176,11 @@ class KeyedLoad:
         payload = [n for n in names if n not in keys] + [f"_has_{n}" for n in names]
         return latest_per_key(accepted, keys, payload, order)
 
-    def new_table(self) -> DataFrame:
-        names = self.target.names
-        non_keys = [n for n in names if n not in self.target.keys]
-        winners = self.winners()
-        if self.replace_all:
-            winners = winners.select(*self.target.keys, *non_keys,
-                                     *[F.lit(True).alias(f"_has_{n}") for n in non_keys])
-        merged = upsert(self.stored(), winners, self.target.keys, non_keys,
-                        {n: f"_has_{n}" for n in non_keys})
-        return merged.select(*[F.col(n).cast(self.target.type_of(n)).alias(n)
-                               for n in self.target.keys + non_keys])
+    def merged(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """``stored`` rows after the upsert of one row per key, in the target's types."""
+        keys, non_keys = self.target.keys, self.target.non_keys
+        merged = upsert(stored, winners, keys, non_keys, {n: f"_has_{n}" for n in non_keys})
+        return merged.select(*[F.col(n).cast(self.target.type_of(n)).alias(n) for n in keys + non_keys])
 
     def history(self) -> DataFrame:
         """One ledger row per processed file, with read and rejected counts."""
@@ -204,30 +202,29 @@ class KeyedLoad:
         """Write this run's rejected rows (once per run id); returns their folder."""
         return write_exceptions(self.exceptions(), self.exception_log, self.run_id, self.exception_format)
 
-    def write_table(self) -> str:
-        """Commit the new table as the next snapshot. The list of files it applied has the
-        same number and counts only once the table is there."""
-        table = self.new_table()
+    def write_table(self, label: str | None = None) -> int:
+        """Commit the next version of the table. The list of files it applied has the same
+        number and counts only once the table is there."""
         version = max(self.table_store.next_version(), self.applied_store.next_version())
         self.applied_store.commit(self.files().select(*IDENTITY, "file_id"), version)
-        return self.table_store.commit(table, version)
+        return self.table_store.update(self.winners(), self.merged, self.initial(), version, label)
 
     def record_ledger(self) -> None:
         self.ledger_store.append(self.history(), self.run_id)
 
-    def run(self, preview: bool = False) -> DataFrame:
-        """The whole job; returns the new table as read back from its snapshot."""
+    def run(self, preview: bool = False, label: str | None = None) -> DataFrame:
+        """The whole job; returns the new table as read back."""
         self.batch().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if preview:
                 self.batch().select(*self.target.names).show(10, truncate=False)
                 self.stored().show(10, truncate=False)
             self.write_exceptions()
-            path = self.write_table()
+            version = self.write_table(label)
             self.record_ledger()
         finally:
             self.release()
-        return self.zone.spark.read.parquet(path)
+        return self.table_store.read(version=version)
 
     def release(self) -> None:
         if self._batch is not None:

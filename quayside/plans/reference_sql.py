@@ -377,3 +377,15 @@ FROM order_store s FULL JOIN win w ON s.order_id = w.order_id
 
 ORDER_CSV_LOAD_SQL = _CSV_RECORDS.format(files=_PENDING_ORDER_FILES) + _ORDER_LOAD
 ORDER_UPSERT_SQL = _CSV_RECORDS.format(files=_ORDER_FILES) + _ORDER_LOAD
+
+HISTORY_ARCHIVE_SQL = """
+WITH archived AS (
+  SELECT file_id, regexp_extract(path, '^landing/([^/]+)/', 1) AS feed, CAST(modified_at AS DATE) AS day
+  FROM feed_files SEMI JOIN (SELECT * FROM load_ledger WHERE status = 'loaded') l USING (path, size_bytes, modified_at))
+SELECT feed, day, file_id, 'line' AS kind, CAST(line_no AS VARCHAR) AS position, CAST(NULL AS VARCHAR) AS value_type, line AS content
+FROM archived JOIN feed_lines USING (file_id)
+UNION ALL
+SELECT feed, day, file_id, 'record', CAST(record_no AS VARCHAR), NULL, xml FROM archived JOIN xml_records USING (file_id)
+UNION ALL
+SELECT feed, day, file_id, 'cell', sheet || '!' || cell_ref, value_type, value FROM archived JOIN sheet_cells USING (file_id)
+"""

@@ -42,6 +42,6 @@ def test_order_load_accepts_only_clean_rows(spark, sf001):
     assert accepted.where(F.col("total") < 0).count() == 0
     assert accepted.where(~F.col("status").isin("NEW", "PAID", "SHIPPED", "DELIVERED", "CANCELLED")).count() == 0
     assert accepted.count() + job.exceptions().count() == batch.count()
-    table = job.new_table()
+    table = job.merged(job.stored(), job.winners())
     assert table.count() == table.select("order_id").distinct().count()
     job.release()

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_rows, spark_rows
-from quayside.plans import jobs, reference_sql, reports, scans
+from quayside.plans import archive, jobs, reference_sql, reports, scans
 
 CASES = [
     ("incremental_ingest", reports.incremental_ingest, reference_sql.INCREMENTAL_INGEST_SQL),
@@ -26,6 +26,7 @@ CASES = [
     ("validate_keys", scans.validate_keys, reference_sql.VALIDATE_KEYS_SQL),
     ("customer_csv_load", jobs.customer_csv_load, reference_sql.CUSTOMER_CSV_LOAD_SQL),
     ("order_csv_load", jobs.order_csv_load, reference_sql.ORDER_CSV_LOAD_SQL),
+    ("history_archive", archive.history_archive, reference_sql.HISTORY_ARCHIVE_SQL),
     ("order_upsert", jobs.order_upsert, reference_sql.ORDER_UPSERT_SQL),
 ]
 
