@@ -6,11 +6,10 @@ runs of adjacent retained values occur in both. Inverted lists of these runs giv
 candidates; estimates on the union of two sketches drop the hopeless ones, and the full
 sets decide.
 
-Short lists compare all their members, so texts that are similar beyond what many others
-share with them always meet. Long lists never form all pairs: in each round they compare
-their members with one of them, the hub, unless they are known to be connected. Hubs change
-from round to round until no new link turns up. Members that share a list but are still not
-connected are then compared with each other, in blocks.
+Lists never form all pairs. In each round they compare their members with one of them, the
+hub, unless they are known to be connected. Hubs change from round to round, as long as they
+link more than one in a hundred. Members that share a list but are still not connected are
+then all compared with each other, in blocks, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from quayside.session import new_work_dir, numbered_rows
 SKETCH = 96                # at 0.8, about one pair of long texts in a million shares no run
 PERCENT = 80               # similarity from which two documents are linked
 SLACK = 5                  # standard errors by which an estimate may miss
-SHORT = 16                 # lists with up to so many documents compare all of them
 HUBS = 16                  # different hubs that the lists of one group have in a round
 BLOCK_DOCS = 128           # documents that a block compares with others at once, about
 BLOCK_HASHES = 250_000     # hashes of either side of a block, about
@@ -98,7 +96,7 @@ def _sets(docs: DataFrame, width: int, keys: bool) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 piece = batch.slice(at, 512)
-                if len(seen) > 500_000:
+                if len(seen) > 200_000:
                     seen.clear()
                 sets = [shingle_hashes(t, width, seen) for t in piece.column(1).to_pylist()]
                 data = [run_keys(s) if keys else s for s in sets]
@@ -135,15 +133,6 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(x) + len(y) - both)
 
 
-def _pairs_of_short(lists: DataFrame) -> DataFrame:
-    """Pairs of documents of similar size that share a list of at most ``SHORT`` members."""
-    near = f"100 * least(x.n, y.n) >= {PERCENT} * greatest(x.n, y.n)"
-    return (lists.where(f"size <= {SHORT}").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("node", "n"))).alias("all"))
-            .select(F.explode(F.expr(f"""flatten(transform(all, (x, i) -> transform(
-                filter(slice(all, i + 2, {SHORT}), y -> {near}), y -> struct(x.node as a, y.node as b))))""")).alias("pair"))
-            .select("pair.*").where("a != b"))
-
-
 def _compare_block(left: pa.Table, right: pa.Table) -> pa.Table:
     """Links between similar documents of both sides, one for each left document and right group."""
     def parts(side: pa.Table):
@@ -185,9 +174,13 @@ def _links_across_groups(lists: DataFrame, full: DataFrame, stored: Callable[[Da
         "home", F.expr("pmod(xxhash64(node), blocks)").alias("block"), "node", "n", "group"), "placed")
     keys = (outside.select("key", "node").join(placed.drop("group"), "node").groupBy("home", "block", "key")
             .agg(F.min("n").alias("least"), F.max("n").alias("most")))
-    others = stored(keys.join(lists.select("key", "node", "n", "group"), "key")
-                    .where(f"100 * n >= {PERCENT} * least and 100 * most >= {PERCENT} * n")
-                    .select("home", "block", "node", "n", "group").distinct(), "others")
+    # A document shares many lists with a block. They meet in its arrays, so that it is one row per list, not per block.
+    keys = keys.groupBy("key").agg(F.collect_list(F.struct("home", "block", "least", "most")).alias("near"))
+    near = f"filter(near, b -> 100 * n >= {PERCENT} * b.least and 100 * b.most >= {PERCENT} * n)"
+    met = lists.join(keys, "key").select("node", "n", "group", F.expr(f"transform({near}, b -> struct(b.home, b.block))").alias("near"))
+    met = met.groupBy("node", "n", "group").agg(F.flatten(F.collect_list("near")).alias("near"))
+    others = stored(met.select("node", "n", "group", F.explode(F.array_distinct("near")).alias("at"))
+                    .select("at.*", "node", "n", "group"), "others")
     pieces = others.groupBy("home", "block").agg(F.expr(f"ceil(sum(n) / {BLOCK_HASHES})").alias("pieces"))
     data = full.withColumnRenamed("id", "node")
     columns = ["home", "block", "piece", "node", "group", "data"]
@@ -228,6 +221,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     # A document that shares much with many others makes a good hub.
     central = stored(lists.groupBy("node").agg(F.sum("size").alias("rank")), "central")
 
+    # Near copies share many runs. Of lists with the same members, one finds the same links.
+    members = [F.count("*").alias("size")] + [F.expr(f"bit_xor(xxhash64(node, {i}))").alias(f"mark{i}") for i in (1, 2)]
+    different = lists.groupBy("key").agg(*members).groupBy("size", "mark1", "mark2").agg(F.min("key").alias("key"))
+    lists = stored(lists.join(different.select("key"), "key", "left_semi"), "different-lists")
+
     members = central.select(F.col("node").alias("id"))
     blocks = blocks_for(members.count())
     wanted = (texts.withColumn("filter", bloom_filter(members, "id", blocks).scalar())
@@ -235,8 +233,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
     full = stored(_sets(wanted, width, keys=False).dropDuplicates(["id", "same"]).select("id", "data"), "full")
 
     links = stored(copies.distinct(), "copies")
-    short = _pairs_of_short(lists)
-    lists = (lists.where(f"size > {SHORT}").join(central, "node")
+    lists = (lists.join(central, "node")
              .select("node", "n", "rank", "key", F.col("node").alias("group")))
     tested, number = None, 0
     while True:
@@ -248,8 +245,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
         lists = stored(lists.join(hubs, "key"), f"lists-{number}")
         pairs = (lists.where(f"group != hub.group and 100 * least(n, hub.n) >= {PERCENT} * greatest(n, hub.n)")
                  .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")))
-        pairs = (pairs.unionByName(short).distinct() if tested is None else
-                 pairs.distinct().join(tested, ["a", "b"], "left_anti"))
+        pairs = pairs.distinct() if tested is None else pairs.distinct().join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"pairs-{number}")
         tested = pairs if tested is None else tested.unionByName(pairs)
         # Only the sets that a round compares are shuffled, not all of them again.
@@ -257,14 +253,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
         right = full.select(F.col("id").alias("b"), F.col("data").alias("y")).join(pairs.select("b"), "b", "left_semi")
         found = stored(_confirm(pairs.join(left, "a").join(right, "b"))
                        .select(F.col("b").alias("id"), F.col("a").alias("node")), f"links-{number}")
-        if found.isEmpty():
-            break
         links, number = links.unionByName(found), number + 1
         group_of = lists.select("node", "group").distinct()
         joined = components_of_links(
             found.join(group_of.toDF("id", "x"), "id").join(group_of.toDF("node", "y"), "node"), "x", "y")
         lists = (lists.drop("hub").join(joined.withColumnRenamed("node", "group"), "group", "left")
                  .select("node", "n", "rank", "key", F.coalesce("component", "group").alias("group")))
+        if 100 * found.count() <= pairs.count():
+            break
     if not lists.isEmpty():
         links = links.unionByName(stored(_links_across_groups(lists, full, stored), "links-across"))
     groups = components_of_links(links, "id", "node")
