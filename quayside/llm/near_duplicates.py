@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.bloom import blocks_for, bloom_filter, may_contain
+from quayside.llm.rows import without_rows
 from quayside.llm.words import lower_words
 from quayside.operators.components import components_of_links
-from quayside.session import new_work_dir, numbered_rows
+from quayside.session import new_work_dir
 
 SKETCH = 96                # at 0.8, about one pair of long texts in a million shares no run
 PERCENT = 80               # similarity from which two documents are linked
@@ -275,6 +276,5 @@ def keep_one_of_each(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Rows count one by one, whatever their ids: of equal rows with words, one is kept.
     """
-    rows = numbered_rows(docs, "_row")
-    gone = near_duplicates(rows, id_col="_row", text_col=text_col).where("not kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(gone, "_row", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    return without_rows(docs, lambda rows, number: near_duplicates(
+        rows, id_col=number, text_col=text_col).where("not kept").select("doc_id"))

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.rows import without_rows
 from quayside.llm.words import alnum_words
-from quayside.session import new_work_dir, numbered_rows
+from quayside.session import new_work_dir
 
 SHARD_TOKENS = 500_000     # a shard is closed once it holds so many tokens
 BLOCK_TOKENS = 2_000_000   # phrases are looked up in blocks of about so many words
@@ -198,6 +199,5 @@ def _summary(cells: dict[str, pa.Array]) -> pa.RecordBatch:
 
 def drop_overlapping(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that repeat no passage of the items, with all columns, whatever their ids."""
-    rows = numbered_rows(docs, "_row")
-    found = find_overlaps(rows, items, id_col="_row").where("n_hit > 0").select(F.col("doc_id").alias("_row"))
-    return rows.join(found, "_row", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    return without_rows(docs, lambda rows, number: find_overlaps(
+        rows, items, id_col=number).where("n_hit > 0").select("doc_id"))

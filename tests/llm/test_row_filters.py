@@ -1,5 +1,7 @@
 """Corpus stages act on rows, whether or not their ids are null or repeated."""
 
+import corpus_pipeline
+
 from quayside.llm.near_duplicates import keep_one_of_each
 from quayside.llm.phrase_index import drop_overlapping
 
@@ -18,3 +20,15 @@ def test_passages_are_found_without_ids(spark):
     docs = spark.createDataFrame([(None, text("a")), (2, text("b")), (2, text("c")), (None, text("d"))], "doc_id long, text string")
     items = spark.createDataFrame([(1, text("a")), (None, text("b")), (3, None)], "item_id long, text string")
     assert sorted(r["text"] for r in drop_overlapping(docs, items).collect()) == [text("c"), text("d")]
+
+
+def test_columns_with_reserved_names_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(i, text(f"t{i}_"), i * 7, "m", str(i), "s") for i in (1, 2, 3, 3)],
+                                 "doc_id long, text string, row_number long, _metadata string, _row string, source string")
+    items = spark.createDataFrame([(1, text("t2_"))], "item_id long, text string")
+    found = drop_overlapping(keep_one_of_each(docs), items)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.select("doc_id", "row_number", "_metadata", "_row").collect())) == [(1, 7, "m", "1"), (3, 21, "m", "3")]
+    corpus_pipeline.mixing(spark, found, "").write.parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.tokens(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert {r["doc_id"] for r in tokens.collect()} == {1, 3}
