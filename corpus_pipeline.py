@@ -48,7 +48,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the corpus, in the order of its Parquet files and their rows; returns each
     document's place, length and checksum in them."""
-    return token_file_digest(docs, tokenizer_file(), [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
+    place = docs.metadataColumn("_metadata")  # of the file, also if a column has that name
+    return token_file_digest(docs, tokenizer_file(), [place.getField("file_name"), place.getField("row_index")])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
