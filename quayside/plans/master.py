@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,14 @@ def customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
     """One record per person from all customer deliveries and the stored table."""
     z, work = zone(spark, base_dir), new_work_dir(spark, "customer_master")
     job = loads.all_feeds_load(z, work, use_ledger=False)
-    job.write_exceptions()
+    columns = job.target.keys + job.target.non_keys
+    job.batch().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        job.write_exceptions()
+        # Written once, so that the search for people does not parse the deliveries in every step.
+        job.batch().where("reasons = ''").select(*columns, "modified_at", "file_id", "position").write.parquet(f"{work}/accepted")
+    finally:
+        job.release()
     master = SnapshotTable(spark, f"{work}/master")
-    master.commit(people(job.batch().where("reasons = ''"), z.customer_store, job.target.keys + job.target.non_keys))
+    master.commit(people(spark.read.parquet(f"{work}/accepted"), z.customer_store, columns))
     return master.read()
