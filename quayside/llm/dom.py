@@ -47,27 +47,30 @@ class Tree(HTMLParser):
         self.tag, self.parent, self.words, self.pieces = ["#page"], [-1], [""], []
         self.marks: list[set[str]] = [set()]  # names of "data-" attributes
         self.open = [0]
+        self.places: dict[str, list[int]] = {}  # of open elements in ``open``, by tag
         if html:
             self.feed(html)
             self.close()
 
     def _end(self, at: int) -> None:
         while len(self.open) > at:
-            if self.tag[self.open.pop()] not in INLINE:
+            tag = self.tag[self.open.pop()]
+            self.places[tag].pop()
+            if tag not in INLINE:
                 self.pieces.append(None)
 
-    def _find(self, tags: set[str], stop: set[str] = frozenset()) -> int | None:
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.tag[self.open[at]]
-            if tag in tags:
-                return at
-            if tag in stop:
-                return None
-        return None
+    def _find(self, tag: str, stop: set[str] = frozenset()) -> int | None:
+        """Place of the innermost open ``tag``, unless one of ``stop`` is open inside it."""
+        at = self._innermost(tag)
+        return at if at and all(self._innermost(other) <= at for other in stop) else None
+
+    def _innermost(self, tag: str) -> int:
+        places = self.places.get(tag)
+        return places[-1] if places else 0
 
     def handle_starttag(self, tag, attrs):
         for kind, by in ENDS.items():
-            if tag in by and (at := self._find({kind}, CLOSED_IN.get(kind, {"table", "button"}))):
+            if tag in by and (at := self._find(kind, CLOSED_IN.get(kind, {"table", "button"}))):
                 self._end(at)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if tag == "br":
@@ -80,10 +83,11 @@ class Tree(HTMLParser):
         self.parent.append(self.open[-1])
         self.words.append(" ".join(_CAMEL.split(f"{tag} {named}")).lower())
         self.marks.append({k for k, _ in attrs if k.startswith("data-")})
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(len(self.tag) - 1)
 
     def handle_endtag(self, tag):
-        if at := self._find({tag}, {"table"} if tag == "p" else frozenset()):
+        if at := self._find(tag, {"table"} if tag == "p" else frozenset()):
             self._end(at)
 
     def handle_data(self, data):

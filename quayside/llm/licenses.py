@@ -14,36 +14,41 @@ RULE_TYPE = "array<struct<name:string,label:string,keywords:array<string>,patter
 # Number of words in a normalised piece of text: each has one space before it.
 WORDS_IN = "(octet_length({0}) - octet_length(replace({0}, ' ', '')))"
 
+BLOCK = 256
+
+
+def running(values: str, start: int, step: str) -> str:
+    """SQL: for each of the array ``values``, what ``step`` (of ``{s}`` and ``{x}``) makes of all before it.
+
+    Appending to an array copies it, so results are gathered in blocks: the time stays in proportion to the length.
+    """
+    fold = f"(s, x) -> array_append(s, {step.format(s='element_at(s, -1)', x='x')})"
+    return f"""
+transform(array({values}), v -> transform(array(transform(sequence(0, size(v) div {BLOCK}), b -> slice(v, b * {BLOCK} + 1, {BLOCK}))),
+  blocks -> flatten(zip_with(blocks,
+    slice(aggregate(transform(blocks, b -> aggregate(b, {start}, (s, x) -> {step.format(s='s', x='x')})), array({start}), {fold}), 1, size(blocks)),
+    (b, before) -> slice(aggregate(b, array(before), {fold}), 1, size(b)))))[0])[0]"""
+
+
 # Places of every rule that applies. Splitting at the pattern gives the text between
 # matches, so running word counts give each match's first and last word.
 DETECTIONS = f"""
 flatten(transform(
   filter(rules, r -> exists(r.keywords, k -> contains(words, k)) and words rlike r.pattern),
-  r -> aggregate(
-    zip_with(split(words, r.pattern, -1), regexp_extract_all(words, r.pattern, 0),
-             (gap, hit) -> named_struct('gap', gap, 'hit', hit)),
-    named_struct('at', 0, 'spans', cast(array() as array<struct<first:int,minus_last:int,priority:int,
-                 rule:string,label:string,confidence:double>>)),
-    (s, x) -> named_struct(
-      'at', s.at + {WORDS_IN.format("x.gap")} + {WORDS_IN.format("coalesce(x.hit, '')")},
-      'spans', if(x.hit is null, s.spans, array_append(s.spans, named_struct(
-        'first', s.at + {WORDS_IN.format("x.gap")},
-        'minus_last', 1 - s.at - {WORDS_IN.format("x.gap")} - {WORDS_IN.format("x.hit")},
-        'priority', r.priority, 'rule', r.name, 'label', r.label, 'confidence', r.confidence)))),
-    s -> s.spans)))
+  r -> transform(array(zip_with(regexp_extract_all(words, r.pattern, 0), split(words, r.pattern, -1),
+         (hit, gap) -> named_struct('gap', {WORDS_IN.format("gap")}, 'hit', {WORDS_IN.format("hit")}))),
+    m -> filter(zip_with(m, {running("transform(m, x -> x.gap + coalesce(x.hit, 0))", 0, "{s} + {x}")},
+      (x, at) -> named_struct('first', at + x.gap, 'minus_last', 1 - at - x.gap - x.hit, 'priority', r.priority,
+                              'rule', r.name, 'label', r.label, 'confidence', r.confidence)),
+      x -> x.minus_last is not null))[0]))
 """
 
 # In order of first word, longest first, then priority, a span lies inside an earlier
 # one exactly if it ends no later than the furthest end so far.
-SUPPRESSED = """
-aggregate(array_sort(found),
-  named_struct('reach', -1, 'spans', cast(array() as array<struct<first:int,last:int,rule:string,
-               label:string,confidence:double,kept:boolean>>)),
-  (s, x) -> named_struct(
-    'reach', greatest(s.reach, -x.minus_last),
-    'spans', array_append(s.spans, named_struct('first', x.first, 'last', -x.minus_last, 'rule', x.rule,
-             'label', x.label, 'confidence', x.confidence, 'kept', -x.minus_last > s.reach))),
-  s -> s.spans)
+SUPPRESSED = f"""
+transform(array(array_sort(found)), spans -> zip_with(spans, {running("transform(spans, x -> -x.minus_last)", -1, "greatest({s}, {x})")},
+  (x, reach) -> named_struct('first', x.first, 'last', -x.minus_last, 'rule', x.rule, 'label', x.label,
+                             'confidence', x.confidence, 'kept', -x.minus_last > reach)))[0]
 """
 
 
