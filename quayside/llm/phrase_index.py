@@ -116,7 +116,8 @@ def find_in_shard(shard: dict, phrases: list[list[bytes]], slop: int = 0) -> Ite
                 yield number, first
 
 
-FOUND_SCHEMA = "found_first array<int>, found_words array<int>, found_item array<string>"
+# Places where a phrase stands and its length; separately, which document has which item.
+FOUND_SCHEMA = "found_first array<int>, found_words array<int>, item_doc array<int>, item array<string>"
 RESULT_SCHEMA = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>"
 
 
@@ -141,25 +142,27 @@ def find_overlaps(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
     window. Items without an id count in ``n_hit`` but are not listed. Items or documents
     without words match nothing. With
     ``slop`` above 0, windows also match with each word up to that many places off.
-    A large benchmark is looked up block by block; what one block finds stays in the
-    shard's row for the next.
+    A large benchmark is looked up block by block, of which only one is held at a time; what
+    a block finds is written with the shard's row for the next.
     """
-    index = build_index(docs, new_work_dir(docs.sparkSession, "phrase-index"), id_col, text_col)
+    work = new_work_dir(docs.sparkSession, "phrase-index")
+    index = build_index(docs, f"{work}/0", id_col, text_col)
     shards = index.select("*", *[F.array().cast(kind).alias(name)
                                  for name, kind in (field.split() for field in FOUND_SCHEMA.split(", "))])
-    blocks = list(item_blocks(items, item_col, item_text_col))
-    for number, block in enumerate(blocks, 1):
-        last = number == len(blocks)
-        shards = shards.mapInArrow(_search(block, width, slop, last),
-                                   RESULT_SCHEMA if last else f"{INDEX_SCHEMA}, {FOUND_SCHEMA}")
-    return shards
+    blocks = item_blocks(items, item_col, item_text_col)
+    block = next(blocks)
+    for number, following in enumerate(blocks, 1):
+        schema = f"{INDEX_SCHEMA}, {FOUND_SCHEMA}"
+        shards.mapInArrow(_search(block, width, slop, False), schema).write.option("maxRecordsPerFile", 8).parquet(f"{work}/{number}")
+        shards, block = docs.sparkSession.read.schema(schema).parquet(f"{work}/{number}"), following
+    return shards.mapInArrow(_search(block, width, slop, True), RESULT_SCHEMA)
 
 
 def _search(block: list[tuple[str | None, str]], width: int, slop: int, last: bool):
     names, phrases, pairs = windows_of(block, width)
     items_of = [[] for _ in phrases]
     for window, item in pairs.tolist():
-        items_of[window].append(names[item])
+        items_of[window].append(item)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,12 +171,15 @@ def _search(block: list[tuple[str | None, str]], width: int, slop: int, last: bo
                 cells = {name: row.column(i).flatten() for i, name in enumerate(batch.schema.names)}
                 shard = {k: v.to_pylist() if pa.types.is_binary(v.type) else v.to_numpy(zero_copy_only=False)
                          for k, v in cells.items() if k in ("terms", "term_starts", "positions", "doc_starts")}
-                found = [(first, len(phrases[number]), item)
-                         for number, places in find_in_shard(shard, phrases, slop)
-                         for first in places.tolist() for item in items_of[number]]
-                for i, name in enumerate(("found_first", "found_words", "found_item")):
-                    new = pa.array([x[i] for x in found], cells[name].type)
-                    cells[name] = pa.concat_arrays([cells[name], new])
+                starts, places, items = shard["doc_starts"], [], {}
+                for number, first in find_in_shard(shard, phrases, slop):
+                    places.append((first, np.full(len(first), len(phrases[number]))))
+                    for doc in np.unique(np.searchsorted(starts, np.maximum(first, 0), "right") - 1).tolist():
+                        items.setdefault(doc, set()).update(items_of[number])
+                new = [*(np.concatenate(x) for x in zip(*places))] if places else [[], []]
+                new += [[doc for doc, own in items.items() for _ in own], [names[item] for own in items.values() for item in own]]
+                for name, values in zip(("found_first", "found_words", "item_doc", "item"), new):
+                    cells[name] = pa.concat_arrays([cells[name], pa.array(values, cells[name].type)])
                 yield _summary(cells) if last else pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in cells.values()],
                     batch.schema.names)
@@ -187,7 +193,7 @@ def _summary(cells: dict[str, pa.Array]) -> pa.RecordBatch:
     edge = np.bincount(first, minlength=starts[-1] + 1) - np.bincount(first + length, minlength=starts[-1] + 1)
     hits = np.concatenate([[0], np.cumsum(np.cumsum(edge[:-1]) > 0)])
     items = [set() for _ in cells["doc_ids"]]
-    for doc, item in zip((np.searchsorted(starts, first, "right") - 1).tolist(), cells["found_item"].to_pylist()):
+    for doc, item in zip(cells["item_doc"].to_pylist(), cells["item"].to_pylist()):
         if item is not None:
             items[doc].add(item)
     return pa.RecordBatch.from_arrays(
