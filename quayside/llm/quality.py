@@ -15,6 +15,7 @@ from quayside.llm.words import spaced_words
 MAX_LABELLED = 20_000      # labelled documents that rules are learned from, at most
 MIN_PRECISION = 0.95       # a rule must be right so often on documents it was not grown on
 MAX_CONDITIONS = 4
+SPLITS = 8                 # ways to divide the labelled documents that are tried for each rule
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_distinct"]
 
@@ -115,21 +116,30 @@ def _worth(rule: list[Condition], x: dict[str, np.ndarray], bad: np.ndarray) ->
 
 
 def learn_rules(x: dict[str, np.ndarray], bad: np.ndarray, seed: int = 7) -> list[list[Condition]]:
-    """Sequential covering: grow a rule on two thirds of the documents, prune its last
-    conditions on the others, keep it while it is precise there, remove what it covers."""
+    """Sequential covering: grow a rule on two thirds of the documents, prune its last conditions on
+    the others, and remove what it covers.
+
+    With few labels, much depends on which documents it is grown on. So every rule is the best of
+    ``SPLITS``: the most precise one, and of several the one that covers most. It counts only if it is
+    precise both on the documents that it was not grown on and on all that are left.
+    """
     rules: list[list[Condition]] = []
     left, rng = np.ones(len(bad), bool), np.random.default_rng(seed)
+    part = lambda rows: ({k: v[rows] for k, v in x.items()}, bad[rows])
     while (bad & left).sum() >= 5:
-        grow = left & (rng.random(len(bad)) < 2 / 3)
-        held = left & ~grow
-        part = lambda rows: ({k: v[rows] for k, v in x.items()}, bad[rows])
-        rule = _grow(*part(grow)) if (bad & grow).any() else []
-        if rule:
-            rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=lambda r: _worth(r, *part(held))[1])
-        if not rule or _worth(rule, *part(held))[0] < MIN_PRECISION or _worth(rule, *part(left))[0] < MIN_PRECISION:
+        found = []
+        for _ in range(SPLITS):
+            grow = left & (rng.random(len(bad)) < 2 / 3)
+            rule, held = _grow(*part(grow)) if (bad & grow).any() else [], part(left & ~grow)
+            if rule:
+                rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=lambda r: _worth(r, *held)[1])
+                precision, inside = _worth(rule, *part(left))[0], np.logical_and.reduce([c.holds(x) for c in rule]) & left
+                if min(precision, _worth(rule, *held)[0]) >= MIN_PRECISION:
+                    found.append((precision, inside.sum(), rule))
+        if not found:
             break
-        rules.append(rule)
-        left &= ~np.logical_and.reduce([c.holds(x) for c in rule])
+        rules.append(max(found)[2])
+        left &= ~np.logical_and.reduce([c.holds(x) for c in rules[-1]])
     return rules
 
 
