@@ -58,18 +58,21 @@ class SentenceModel:
 
 
 def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int,
-                 steps: int = 300, rate: float = 0.1, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+                 weight: np.ndarray | None = None, steps: int = 300, rate: float = 0.1,
+                 ridge: float = 1e-3) -> tuple[np.ndarray, float]:
     """Fit by gradient descent (Adam) on the likelihood of the document labels.
 
     ``doc[s]`` is the document of sentence ``s``; ``(sentence[i], term[i])`` are its terms.
+    A document counts ``weight`` times, once by default.
     """
+    weight = np.ones(len(toxic)) if weight is None else weight
     w, moment, square = np.zeros(n_terms + 1), np.zeros(n_terms + 1), np.zeros(n_terms + 1)
     w[-1] = -2.0
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(w[-1] + np.bincount(sentence, w[term], len(doc)), -30, 30)))
         p = np.clip(p, 1e-9, 1 - 1e-9)
         whole = np.clip(1 - np.exp(np.bincount(doc, np.log1p(-p), len(toxic))), 1e-9, 1)
-        slope = p * (1 - (toxic / whole)[doc]) / len(toxic)
+        slope = p * (weight * (1 - toxic / whole))[doc] / weight.sum()
         grad = np.append(np.bincount(term, slope[sentence], n_terms), slope.sum()) + ridge * np.append(w[:-1], 0) / n_terms
         moment, square = 0.9 * moment + 0.1 * grad, 0.999 * square + 0.001 * grad ** 2
         w -= rate * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -81,7 +84,8 @@ def learn_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Learn from at most ``max_per_label`` documents of each label; rows without id or label are ignored.
 
     Terms at least three times as common in toxic documents as in others are candidates;
-    the ``MAX_TERMS`` with the strongest association are kept.
+    the ``MAX_TERMS`` with the strongest association are kept. Where a label has more documents
+    than are taken, each taken one counts for as many more, so that scores keep the labels' true shares.
     """
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic")).dropna()
     sample = known.where("toxic = 1").orderBy(F.xxhash64("id"), "id").limit(max_per_label).unionByName(
@@ -104,6 +108,7 @@ def learn_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # The empty term is in every document, so its counts are the numbers of documents.
     total = sample.groupBy().agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("t"), F.count("*").alias("n")).first()
     n_toxic, n_clean = max(total["t"], 1), max(total["n"] - total["t"], 1)
+    labelled = known.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     rate = f"((toxic + 0.5D) / {n_toxic}) / ((clean + 0.5D) / {n_clean})"
     best = (counts.where(f"term != X'' and {rate} >= 3").withColumn("strength", F.expr(f"toxic * ln({rate})"))
             .orderBy(F.desc("strength"), "term").limit(MAX_TERMS).select("term").toPandas()["term"])
@@ -122,8 +127,10 @@ def learn_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     if not flat:
         return SentenceModel([], np.empty(0), -5.0)
     size = [len(s) for _, s in flat]
+    toxic = found["toxic"].to_numpy()
     weights, bias = fit_noisy_or(np.array([d for d, _ in flat]), np.repeat(np.arange(len(flat)), size),
-                                 np.concatenate([np.asarray(s, np.int64) for _, s in flat]), found["toxic"].to_numpy(), len(terms))
+                                 np.concatenate([np.asarray(s, np.int64) for _, s in flat]), toxic, len(terms),
+                                 np.where(toxic == 1, labelled[1] / n_toxic, labelled[0] / n_clean))
     return SentenceModel(terms, weights, bias)
 
 
