@@ -1,6 +1,7 @@
 """Budgets, repetition and blocks of a source mix."""
 
 import math
+from collections import Counter
 
 from quayside.llm.mixing import mix_sources, with_places
 
@@ -37,3 +38,24 @@ def test_target_entropy(spark):
 
 def test_empty_table(spark):
     assert mix_sources(corpus(spark).limit(0), ["doc_id"], repetition_limit=2.0).count() == 0
+
+
+def test_every_block_has_every_source_at_its_weight(spark):
+    """What a source has in a block, and how often it repeats each document, differs by at most one document."""
+    docs = corpus(spark)
+    mixed = mix_sources(docs, ["doc_id"], repetition_limit=3.0, block_tokens=500).collect()
+    blocks = 1 + max(r["block"] for r in mixed)
+    for source in ("big", "mid", None):
+        own = [r for r in mixed if r["source"] == source]
+        share = [sum(r["tokens"] for r in own if r["block"] == b) for b in range(blocks)]
+        assert max(share) - min(share) <= 2 * max(r["tokens"] for r in own)
+        copies = Counter(r["row"]["doc_id"] for r in own).values()
+        assert max(copies) - min(copies) <= 1
+
+
+def test_tokens_of_any_script(spark):
+    # Texts made up for the test.
+    texts = {"one two": 3, "one\ttwo,  3": 5, "漢字かな": 5, "ภาษา x": 6, "e\u0301te\u0301": 2, "": 1, None: 1}
+    docs = spark.createDataFrame([(None, t, "s") for t in texts], "doc_id long, text string, source string")
+    found = mix_sources(docs, ["text"], repetition_limit=1.0).where("copy = 0").collect()
+    assert {r["row"]["text"]: r["tokens"] for r in found} == texts
