@@ -123,7 +123,8 @@ proprietary | redistribution, reproduction | (?:redistribution|reproduction) (?:
 # Plain phrases that mark a family whatever else is around them.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-GRANT = (r" (?:licen[cs]ed|released|distributed|published|available|provided|offered|covered)"
+GRANTED = "licensed licenced released distributed published available provided offered covered".split()
+GRANT = (rf" (?:{'|'.join(GRANTED)})"
          r"(?: for use)? (?:under|by|subject to)(?: the)?(?: terms of(?: the)?)?")
 
 
@@ -143,7 +144,7 @@ def signature_rules() -> list[Rule]:
         rules.append(_rule("sentence", i, label, keywords, f" {sentence}", 0.95))
     rules += [_rule("grant", i, label, keywords, f"{GRANT} {name}(?: licen[cs]e)?", 0.9, GRANT)
               for i, (label, _, keywords, name) in enumerate(rows)]
-    rules += [_rule("name", i, label, keywords, f" {name} licen[cs]e", 0.7, " licen[cs]e")
+    rules += [_rule("name", i, label, keywords, f" {name} licen[cs]e", 0.7, " license| licence")
               for i, (label, _, keywords, name) in enumerate(rows)]
     rules += [Rule(f"phrase-{label}", label, [f" {phrase}"], f" {phrase}(?= )", 0.5, f" {phrase}")
               for phrase, label in PHRASES.items()]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.license_rules import Rule, signature_rules
+from quayside.llm.license_rules import GRANT, GRANTED, Rule, signature_rules
 
 RULE_TYPE = "array<struct<name:string,label:string,keywords:array<string>,pattern:string,confidence:double,priority:int>>"
 
@@ -73,15 +74,29 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     rules = signature_rules() if rules is None else rules
     table = json.dumps([{**r._asdict(), "priority": i} for i, r in enumerate(rules)])
-    # Most texts match no rule's gate and stop here.
-    gate = "words rlike '" + "|".join(dict.fromkeys(r.gate for r in rules)).replace("\\", "\\\\").replace("'", "\\'") + "'"
     none = "cast(array() as array<struct<first:int,minus_last:int,priority:int,rule:string,label:string,confidence:double>>)"
     words = docs.select(F.col(id_col), normalised_words(F.col(text_col)).alias("words"))
     found = words.select(
         id_col, F.expr(f"cast({WORDS_IN.format('words')} - 1 as bigint)").alias("n_words"),
-        F.expr(f"if({gate}, {DETECTIONS.replace('filter(rules', 'filter(' + _literal(table))}, {none})").alias("found"))
+        F.expr(f"if({_gate(rules)}, {DETECTIONS.replace('filter(rules', 'filter(' + _literal(table))}, {none})").alias("found"))
     return found.select(id_col, "n_words", F.expr(SUPPRESSED).alias("detections"))
 
 
+def _gate(rules: list[Rule]) -> str:
+    """SQL condition that a text with any match meets. Most texts don't, and stop here, so plain texts are
+    looked for as such, which is many times faster than a pattern."""
+    def any_of(texts: list[str]) -> str:
+        return "(" + " or ".join(f"contains(words, '{text}')" for text in texts) + ")"
+
+    plain, tests = [], []
+    for gate in dict.fromkeys(r.gate for r in rules):
+        if re.fullmatch(r"[\w |]+", gate):
+            plain += gate.split("|")
+        else:
+            pattern = "words rlike '" + gate.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            tests.append(f"({any_of([f' {verb} ' for verb in GRANTED])} and {pattern})" if gate == GRANT else pattern)
+    return " or ".join([any_of(list(dict.fromkeys(plain)))] * bool(plain) + tests) or "false"
+
+
 def _literal(table: str) -> str:
     return "from_json('" + table.replace("\\", "\\\\").replace("'", "\\'") + f"', '{RULE_TYPE}')"
