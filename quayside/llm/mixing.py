@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from quayside.session import new_work_dir
 
-# Scripts without spaces between words, whose characters count one by one.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
-TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]++|[^\s]"
 BUCKET_TOKENS = 1_000_000  # a source is ordered in buckets of about so many tokens
 
 
@@ -77,11 +74,14 @@ def mix_sources(docs: DataFrame, keep: list[str | Column], id_col: str = "doc_id
     Returns one row per copy of a document: ``row`` (a struct of ``keep``), ``source``, ``tokens``,
     ``copy`` (from 0), ``block``, and ``turn``, by which the rows of a block are ordered. Each source's
     documents are put in random order and repeated until its share of the budget is reached; this stream
-    is spread evenly over the blocks. ``target`` goes to ``source_weights``. Tokens are words, single
-    characters of scripts without spaces, punctuation marks, and one for the end of each document, so
-    empty and null texts count too. A null source is a source.
+    is spread evenly over the blocks. ``target`` goes to ``source_weights``. Tokens are
+    estimated: one per document, one per space, tab or line feed, and one per two extra bytes of characters
+    beyond ASCII, which vocabularies split further. So scripts without spaces, empty and null texts count
+    too. A null source is a source.
     """
-    found = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(TOKEN))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    blanks = sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c)))) for c in (" ", "\t", "\n"))
+    found = blanks + F.floor((F.octet_length(text) - F.char_length(text)) / 2)
     rows = docs.select(F.struct(*keep).alias("row"), F.col(source_col).cast("string").alias("source"),
                        (found + 1).cast("bigint").alias("tokens"), F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"))
     path = new_work_dir(docs.sparkSession, "mixing")
