@@ -7,16 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import numbered_rows
+from quayside.session import new_work_dir, numbered_rows, passing_work
 
 
 def without_rows(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``docs`` without the rows whose numbers ``find`` returns.
 
     ``find`` gets the rows with their numbers, and the name of that column, which no column of ``docs`` has.
+    Its result is written at once, so that what it keeps on disk to get there can go.
     """
     number, taken = "row_number", {name.lower() for name in docs.columns}
     while number in taken:
         number += "_"
-    rows = numbered_rows(docs, number)
-    return rows.join(find(rows, number).toDF(number), number, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    spark, rows = docs.sparkSession, numbered_rows(docs, number)
+    found = new_work_dir(spark, "found-rows")
+    with passing_work(spark):
+        find(rows, number).toDF(number).write.parquet(found)
+    return rows.join(spark.read.parquet(found), number, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
