@@ -1,6 +1,6 @@
 """From raw documents to token files: each stage reads what the one before it wrote.
 
-Stages take ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+Stages take ``(spark, docs, sf_dir)``, where ``docs`` are read from Parquet files. All but the last return the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return keep_one_of_each(docs)
+    return keep_one_of_each(docs, in_files=True)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    return drop_overlapping(docs, read(spark, sf_dir, "benchmark"))
+    return drop_overlapping(docs, read(spark, sf_dir, "benchmark"), in_files=True)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,13 +93,15 @@ def mix_sources(docs: DataFrame, keep: list[str | Column], id_col: str = "doc_id
     plan = weighted.select(F.col("source").alias("of"), F.col("tokens").alias("total"), "wanted",
                            F.ceil(F.col("tokens") / BUCKET_TOKENS).alias("buckets"))
     placed = (rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+              .withColumn("named", F.col("source").isNotNull()).withColumn("name", F.coalesce("source", F.lit("")))
               .withColumn("bucket", F.expr("pmod(draw, buckets)")))
-    filled = placed.groupBy("source", "bucket").agg(F.sum("tokens").alias("filled"))
-    before = filled.select(F.col("source").alias("of"), F.col("bucket").alias("in"),
-                           (F.sum("filled").over(Window.partitionBy("source").orderBy("bucket")) - F.col("filled")).alias("before"))
-    inside = Window.partitionBy("source", "bucket").orderBy("draw", "tokens").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = (placed.withColumn("within", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
-               .join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in"))))
+    # The window and the join share these columns, none of them null, so the texts are shuffled once for both.
+    spot = ["named", "name", "bucket"]
+    filled = placed.groupBy(*spot).agg(F.sum("tokens").alias("filled"))
+    earlier = F.sum("filled").over(Window.partitionBy("named", "name").orderBy("bucket"))
+    before = filled.select(*spot, (earlier - F.col("filled")).alias("before"))
+    inside = Window.partitionBy(*spot).orderBy("draw", "tokens").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = placed.withColumn("within", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(before, spot)
     start = "(before + within)"
     return (ordered.where(f"{start} < wanted")
             .withColumn("copy", F.explode(F.expr(f"sequence(0L, (wanted - 1 - {start}) div total)")))

@@ -271,10 +271,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, id_col: str = "doc_id", tex
             .withColumn("kept", F.expr("doc_id is null or doc_id = component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, text_col: str = "text", in_files: bool = False) -> DataFrame:
     """The first row of ``docs`` of each group of near duplicates, with all columns.
 
-    Rows count one by one, whatever their ids: of equal rows with words, one is kept.
+    Rows count one by one, whatever their ids: of equal rows with words, one is kept. ``in_files`` as in ``without_rows``.
     """
     return without_rows(docs, lambda rows, number: near_duplicates(
-        rows, id_col=number, text_col=text_col).where("not kept").select("doc_id"))
+        rows, id_col=number, text_col=text_col).where("not kept").select("doc_id"), in_files)

@@ -203,7 +203,10 @@ def _summary(cells: dict[str, pa.Array]) -> pa.RecordBatch:
         ["doc_id", "n_words", "n_hit", "items"])
 
 
-def drop_overlapping(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that repeat no passage of the items, with all columns, whatever their ids."""
+def drop_overlapping(docs: DataFrame, items: DataFrame, in_files: bool = False) -> DataFrame:
+    """The rows of ``docs`` that repeat no passage of the items, with all columns, whatever their ids.
+
+    ``in_files`` as in ``without_rows``.
+    """
     return without_rows(docs, lambda rows, number: find_overlaps(
-        rows, items, id_col=number).where("n_hit > 0").select("doc_id"))
+        rows, items, id_col=number).where("n_hit > 0").select("doc_id"), in_files)

@@ -59,3 +59,9 @@ def test_tokens_of_any_script(spark):
     docs = spark.createDataFrame([(None, t, "s") for t in texts], "doc_id long, text string, source string")
     found = mix_sources(docs, ["text"], repetition_limit=1.0).where("copy = 0").collect()
     assert {r["row"]["text"]: r["tokens"] for r in found} == texts
+
+
+def test_texts_are_shuffled_once_to_be_put_in_order(spark):
+    plan = mix_sources(corpus(spark), ["text"], repetition_limit=1.5)._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("Window")]  # plans are printed from their last step on
+    assert "Join" in after and "Exchange" not in after
