@@ -15,6 +15,7 @@ from quayside.plans import loads
 from quayside.plans.feeds import SCHEMA_REASON, zone
 from quayside.session import new_work_dir
 from quayside.sinks.buckets import BucketedTable
+from quayside.sinks.snapshots import AttemptLog, exists
 from quayside.sources.listing import select_files
 from quayside.sources.tables import LandingZone
 
@@ -72,21 +73,32 @@ def load_backlog(z: LandingZone, work_dir: str, limit: int | None = None) -> Dat
 
     A run records its files under its number, after its table. Called again with the same
     ``work_dir`` after a stop, it goes on with the first run that is not recorded; the reports of
-    earlier ones stay.
+    earlier ones stay. The content of all files is divided by run at first, so a run reads only its own.
     """
     spark, plan = z.spark, f"{work_dir}/plan"
-    from quayside.sinks.snapshots import AttemptLog
     log, reports = AttemptLog(spark, plan, "plan"), AttemptLog(spark, f"{work_dir}/reports", "run")
     files = select_files(z.feed_files, "customers", non_empty=True)
     planned = spark.read.parquet(log.committed_attempt(1) or log.write(1, divide_backlog(files, limit)))
+    run_of, content = planned.select("file_id", "run_no").distinct(), {}
+    for name in ("feed_lines", "xml_records", "sheet_cells"):
+        divided = AttemptLog(spark, f"{work_dir}/content", name)
+        content[name] = divided.committed_attempt(1) or divided.write(
+            1, z.table(name).join(run_of, "file_id").hint("rebalance", "run_no"), partition_by=["run_no"])
     for run_no in [r[0] for r in planned.select("run_no").distinct().orderBy("run_no").collect()]:
         if reports.committed_attempt(run_no):
             continue
         own = planned.where(F.col("run_no") == run_no).drop("run_no")
-        job = loads.all_feeds_load(z.with_table("feed_files", own), work_dir, use_ledger=False, run_id=run_no)
+        run_zone = z.with_table("feed_files", own)
+        for name, path in content.items():
+            schema = z.table(name).schema
+            rows = spark.read.schema(schema).parquet(f"{path}/run_no={run_no}") if exists(
+                spark, f"{path}/run_no={run_no}") else spark.createDataFrame([], schema)
+            run_zone = run_zone.with_table(name, rows)
+        job = loads.all_feeds_load(run_zone, work_dir, use_ledger=False, run_id=run_no)
         before = job.stored()
         after = job.run()
-        rejected = job.exceptions().where(F.col("reasons") != SCHEMA_REASON).agg(F.count("*").alias("n_rejected"))
+        exceptions = spark.read.schema("file_id bigint, reasons string").parquet(job.exception_log.committed_attempt(run_no))
+        rejected = exceptions.where(F.col("reasons") != SCHEMA_REASON).agg(F.count("*").alias("n_rejected"))
         changes = table_diff(before, after, job.target.keys, job.target.non_keys).agg(
             F.count_if(F.col("change") == "inserted").alias("n_inserted"),
             F.count_if(F.col("change") == "updated").alias("n_updated"), F.count("*").alias("n_rows"))

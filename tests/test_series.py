@@ -61,3 +61,16 @@ def test_every_uid_is_one_person(spark, sf001):
     uids = job.batch().where("reasons = ''").select("customer_uid").union(job.stored().select("customer_uid")).distinct().count()
     assert found.agg(F.sum("n_uids")).first()[0] == uids
     assert found.select("person").distinct().count() == found.count()
+
+
+def test_a_run_of_a_backlog_reads_only_its_own_content(spark, sf001, monkeypatch):
+    load, own = series.loads.all_feeds_load, []
+
+    def checked(z, *args, **kw):
+        files = z.feed_files.select("file_id")
+        own.extend(z.table(name).join(files, "file_id", "left_anti").isEmpty() for name in ("feed_lines", "xml_records", "sheet_cells"))
+        return load(z, *args, **kw)
+
+    monkeypatch.setattr(series.loads, "all_feeds_load", checked)
+    series.load_backlog(series._fresh(zone(spark, sf001)), new_work_dir(spark, "own_content"))
+    assert own and all(own)
