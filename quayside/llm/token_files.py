@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain, islice
 
 import numpy as np
@@ -149,10 +149,19 @@ class CachedEncoder:
                 np.diff(text_ends, prepend=0) + 1)
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer_file: str) -> CachedEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return CachedEncoder(tokenizer_file)
+class SharedEncoder:
+    """One encoder for all tasks of a Python worker, if broadcast.
+
+    Spark drops a broadcast value from a worker that goes on to other work, and with it the
+    words that the encoder keeps, which may take hundreds of megabytes.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer_file = tokenizer_file
+
+    @cached_property
+    def encoder(self) -> CachedEncoder:
+        return CachedEncoder(self.tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id",
@@ -163,8 +172,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     same id are all written, without an ``order`` by their text; null ids then come first. Each file
     holds one range of the order, as rows of ``SEGMENT_SCHEMA``. Returns the files' rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer_file))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment = shared_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, segment = shared.value.encoder, TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, held = [], [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):

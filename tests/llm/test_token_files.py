@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from quayside.llm.token_files import BLOCK, decode_ids, encode_ids
+from quayside.llm.queries import tokenizer_file
+from quayside.llm.token_files import BLOCK, decode_ids, encode_ids, token_file_digest
 
 
 @pytest.mark.parametrize("top", [1, 200, 50_000, 2 ** 24 + 5, 2 ** 32])
@@ -21,3 +22,20 @@ def test_round_trip(top, count):
 def test_common_small_ids_take_one_byte():
     ids = np.full(100 * BLOCK, 70_000, np.uint32) + np.arange(100 * BLOCK, dtype=np.uint32) % 200
     assert len(encode_ids(ids)) < 1.1 * len(ids)
+
+
+def test_workers_drop_the_encoder_with_their_next_work(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id bigint, text string")
+    assert token_file_digest(docs, tokenizer_file()).count() == 40
+
+    def encoders(batches):
+        import gc
+
+        import pyarrow as pa
+
+        from quayside.llm.token_files import CachedEncoder
+        for batch in batches:
+            held = sum(type(x) is CachedEncoder for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([held] * batch.num_rows, pa.int64())], ["held"])
+
+    assert {r.held for r in spark.range(0, 40, 1, 8).mapInArrow(encoders, "held bigint").collect()} == {0}
